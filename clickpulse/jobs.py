@@ -12,9 +12,14 @@ directly to choose others.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import rankings, reports
+from clickpulse.plans import pipeline
+from clickpulse.sources import files, landing
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table
 
 
@@ -135,3 +140,104 @@ def top_users_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each weekday, the three most viewed items."""
     return rankings.top_items_per_weekday(click_log(spark, data_dir))
+
+
+# --- landed lines: load, quarantine, scans --------------------------------
+
+
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed raw JSON lines."""
+    return read_table(spark, data_dir, "landing_lines")
+
+
+def load_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-refresh load of all landed lines into a location-partitioned table."""
+    return landing.load_click_table(
+        landing_lines(spark, data_dir),
+        scratch_table("clickstream"),
+        scratch_dir(spark, "clickstream"),
+        scratch_table("quarantine"),
+        scratch_dir(spark, "quarantine"),
+    )
+
+
+def load_click_table_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-refresh load, with four buckets on action in each location."""
+    return landing.load_click_table(
+        landing_lines(spark, data_dir),
+        scratch_table("clickstream_bucketed"),
+        scratch_dir(spark, "clickstream_bucketed"),
+        scratch_table("quarantine"),
+        scratch_dir(spark, "quarantine"),
+        buckets=4,
+    )
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unloadable landed lines with their reason, written to a table."""
+    return landing.quarantine_bad_lines(
+        landing_lines(spark, data_dir), scratch_table("quarantine"), scratch_dir(spark, "quarantine")
+    )
+
+
+def read_landing_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines read strictly; fails because some lines are malformed."""
+    return landing.read_landing_strict(landing_lines(spark, data_dir))
+
+
+def tolerant_field_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``location`` string of every landed line that has one."""
+    return landing.tolerant_field_scan(landing_lines(spark, data_dir), "location")
+
+
+def raw_location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per location counted from raw lines, published as a TSV table."""
+    counts = (
+        landing.tolerant_field_scan(landing_lines(spark, data_dir), "location")
+        .groupBy(F.col("value").alias("location"))
+        .agg(F.count(F.lit(1)).alias("traffic_count"))
+    )
+    path = scratch_dir(spark, "locationwisetraffic_tsv")
+    files.write_tsv(counts, path)
+    table = files.register_tsv(
+        spark, scratch_table("locationwisetraffic"), path, "location string, traffic_count bigint"
+    )
+    # Only JSON strings are counted, so a null read back is the empty location.
+    return table.select(F.coalesce("location", F.lit("")).alias("location"), "traffic_count")
+
+
+def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed batch: lines, bad, repeated, odd-key and missing-field lines."""
+    return landing.landing_counts(landing_lines(spark, data_dir))
+
+
+def write_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All loaded events written as one landed batch and read back."""
+    batch_ts = dt.datetime(2026, 9, 2, 0, 0, tzinfo=dt.timezone.utc)
+    folder = files.write_batch(click_log(spark, data_dir), scratch_dir(spark, "landing"), batch_ts)
+    label = files.batch_label(batch_ts)
+    return files.read_events(spark, folder).select(F.lit(label).alias("batch"), "*")
+
+
+def partitioned_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with a location, written as a location-partitioned JSON tree and read back."""
+    events = click_log(spark, data_dir).where(
+        F.col("location").isNotNull() & (F.col("location") != "")
+    )
+    root = scratch_dir(spark, "clickstream_json")
+    files.write_partitioned_json(events, root)
+    return files.read_partitioned_json(spark, root)
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the shopper report twice under one name and reads it back."""
+    events = click_log(spark, data_dir)
+    name, path = scratch_table("activeusers"), scratch_dir(spark, "activeusers")
+    publish(reports.active_users(events.where(F.lit(False))), name, path)
+    return publish(reports.active_users(events), name, path)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all landed lines and republishes the six reports from that load."""
+    warehouse = pipeline.Warehouse(scratch_dir(spark, "warehouse"), scratch_table("daily") + "_")
+    return pipeline.refresh_reports(spark, landing_lines(spark, data_dir), warehouse)
