@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import rankings, reports
+from clickpulse.operators import activity, approx, quality, rankings, reports, sessions
 from clickpulse.plans import pipeline
 from clickpulse.sources import files, landing
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table
@@ -241,3 +241,148 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads all landed lines and republishes the six reports from that load."""
     warehouse = pipeline.Warehouse(scratch_dir(spark, "warehouse"), scratch_table("daily") + "_")
     return pipeline.refresh_reports(spark, landing_lines(spark, data_dir), warehouse)
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and longest value per column."""
+    return quality.column_profile(click_log(spark, data_dir))
+
+
+def event_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each basic event rule."""
+    return quality.event_rule_violations(click_log(spark, data_dir))
+
+
+def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events occurring more than once, with their copies."""
+    return quality.duplicate_events(click_log(spark, data_dir))
+
+
+def dedup_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events with exact repeats removed, written as a table and read back."""
+    deduped = quality.dedup_events(click_log(spark, data_dir))
+    return publish(deduped, scratch_table("clickstream_dedup"), scratch_dir(spark, "clickstream_dedup"))
+
+
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events outside the usual window before 2026-09-02."""
+    return quality.late_events(click_log(spark, data_dir))
+
+
+def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item names differing only in case, white space or Unicode form."""
+    return quality.item_name_variants(click_log(spark, data_dir))
+
+
+# --- traffic and activity ---------------------------------------------------
+
+
+def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log day: events, distinct shoppers, purchases."""
+    return activity.daily_traffic(click_log(spark, data_dir))
+
+
+def location_weekday_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per location and weekday."""
+    return activity.location_weekday_traffic(click_log(spark, data_dir))
+
+
+def location_item_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart-action counts per location and item."""
+    return activity.location_item_cart(click_log(spark, data_dir))
+
+
+def item_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per view for each viewed item."""
+    return activity.item_conversion_rates(click_log(spark, data_dir))
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of purchases per payment method."""
+    return activity.payment_method_mix(click_log(spark, data_dir))
+
+
+def payment_method_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per location and payment method."""
+    return activity.payment_method_by_location(click_log(spark, data_dir))
+
+
+def user_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper: first and last day, events, active days."""
+    return activity.user_first_last_seen(click_log(spark, data_dir))
+
+
+def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper and day: events, views, adds, purchases."""
+    return activity.user_daily_activity(click_log(spark, data_dir))
+
+
+def distinct_users_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct shoppers per location."""
+    return activity.distinct_users_per_location(click_log(spark, data_dir))
+
+
+def rolling_7day_location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day: events that day and over seven days."""
+    return activity.rolling_7day_location_traffic(click_log(spark, data_dir))
+
+
+def item_funnel_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: distinct viewers, adders, buyers and all-three shoppers."""
+    return activity.item_funnel_users(click_log(spark, data_dir))
+
+
+def cart_abandoners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers who added to cart but never bought."""
+    return activity.cart_abandoners(click_log(spark, data_dir))
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts and their activity in later weeks."""
+    return activity.weekly_cohort_retention(click_log(spark, data_dir))
+
+
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour of day as written in the log time."""
+    return activity.hourly_traffic(click_log(spark, data_dir))
+
+
+def session_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper: sessions split at 30-minute pauses, and their sizes."""
+    return sessions.session_gap_sessions(click_log(spark, data_dir))
+
+
+# --- estimates and samples --------------------------------------------------
+
+
+def approx_distinct_users_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct shoppers per location."""
+    return approx.approx_distinct_users_per_location(click_log(spark, data_dir))
+
+
+def approx_distinct_sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct session ids per log day."""
+    return approx.approx_distinct_sessions_per_day(click_log(spark, data_dir))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with at least one percent of all views."""
+    return approx.approx_top_items(click_log(spark, data_dir))
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of events per shopper."""
+    return approx.approx_user_activity_quantiles(click_log(spark, data_dir))
+
+
+def sample_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent uniform sample of events."""
+    return approx.sample_click_log(click_log(spark, data_dir))
+
+
+def stratified_location_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About a thousand events per location."""
+    return approx.stratified_location_sample(click_log(spark, data_dir))
