@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import activity, approx, quality, rankings, reports, sessions
-from clickpulse.plans import pipeline
+from clickpulse.plans import pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table
 
@@ -386,3 +386,26 @@ def sample_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_location_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About a thousand events per location."""
     return approx.stratified_location_sample(click_log(spark, data_dir))
+
+
+# --- the daily job's run logs -----------------------------------------------
+
+
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job's log lines."""
+    return read_table(spark, data_dir, "run_log")
+
+
+def run_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and step: start, end, seconds, success."""
+    return runlog.run_step_durations(run_log(spark, data_dir))
+
+
+def step_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per step: attempts, failures, failure rate."""
+    return runlog.step_failure_rates(run_log(spark, data_dir))
+
+
+def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner: the step its next run starts from."""
+    return runlog.resume_failed_run(run_log(spark, data_dir))
