@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import activity, approx, quality, rankings, reports, sessions
-from clickpulse.plans import pipeline, runlog
+from clickpulse.plans import archive, generator, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table
 
@@ -409,3 +409,48 @@ def step_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per runner: the step its next run starts from."""
     return runlog.resume_failed_run(run_log(spark, data_dir))
+
+
+# --- archive lifecycle ------------------------------------------------------
+
+AS_OF = dt.date(2026, 9, 2)
+
+
+def _fresh_archive(spark: SparkSession) -> archive.Archive:
+    name = scratch_table("archive")
+    return archive.open_archive(spark, name, scratch_dir(spark, name))
+
+
+def archive_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line kept raw under its landing day and batch."""
+    return archive.archive_batches(landing_lines(spark, data_dir), _fresh_archive(spark))
+
+
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines archived raw, then packed per landing day."""
+    store = _fresh_archive(spark)
+    archive.archive_batches(landing_lines(spark, data_dir), store)
+    return archive.compact_archive(spark, store)
+
+
+def expire_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed archive entries flagged for deletion as of 2026-09-02."""
+    return archive.expire_archives(read_table(spark, data_dir, "archive_listing"), AS_OF)
+
+
+def archive_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly upkeep over the listed archives and the landed lines."""
+    store = _fresh_archive(spark)
+    archive.archive_batches(landing_lines(spark, data_dir), store)
+    listing = read_table(spark, data_dir, "archive_listing")
+    return archive.archive_maintenance(spark, store, listing, AS_OF)
+
+
+# --- generation -------------------------------------------------------------
+
+
+def generate_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many generated events as the click log holds, seed 42, as of 2026-09-02."""
+    vocab = generator.vocabularies(read_table(spark, data_dir, "word_lists"))
+    n = click_log(spark, data_dir).count()
+    return generator.generate_events(spark, n, seed=42, as_of=AS_OF, vocab=vocab)
