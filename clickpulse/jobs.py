@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from clickpulse.operators import activity, approx, quality, rankings, reports, sessions
 from clickpulse.plans import archive, generator, pipeline, runlog
 from clickpulse.sources import files, landing
-from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table
+from clickpulse.streaming import ingest, merge
+from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table, table_glob
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,3 +455,69 @@ def generate_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = generator.vocabularies(read_table(spark, data_dir, "word_lists"))
     n = click_log(spark, data_dir).count()
     return generator.generate_events(spark, n, seed=42, as_of=AS_OF, vocab=vocab)
+
+
+# --- streaming and merges -----------------------------------------------------
+
+
+def _stream_of_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.landing_stream(spark, table_glob(data_dir, "landing_lines"), base_path=data_dir)
+
+
+def ingest_landing_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines streamed into the fact table exactly once."""
+    return ingest.ingest_landing(
+        spark,
+        _stream_of_landing_lines(spark, data_dir),
+        scratch_dir(spark, "ingest_checkpoint"),
+        scratch_dir(spark, "clickstream_stream"),
+        scratch_dir(spark, "quarantine_stream"),
+    )
+
+
+def streaming_location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-location counts kept current over the landed-line stream."""
+    return ingest.location_traffic_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "loc_ckpt"), scratch_dir(spark, "loc")
+    )
+
+
+def streaming_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-shopper counts kept current over the landed-line stream."""
+    return ingest.active_users_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "users_ckpt"), scratch_dir(spark, "users")
+    )
+
+
+def streaming_item_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item cart report kept current over the landed-line stream."""
+    return ingest.item_cart_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "cart_ckpt"), scratch_dir(spark, "cart")
+    )
+
+
+def streaming_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines without re-landed copies inside a batch."""
+    return ingest.dedup_lines_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "dedup_ckpt"), scratch_dir(spark, "dedup")
+    )
+
+
+def merge_item_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-item cart counts merged batch by batch from the landed-line stream."""
+    store = scratch_dir(spark, "item_cart_store")
+    merge.merge_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "merge_ckpt"), store,
+        merge.merge_item_cart_counts,
+    )
+    return merge.read_current(spark, merge.Store(store, merge.ITEM_CART_SCHEMA))
+
+
+def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-shopper last day and locations, upserted batch by batch."""
+    store = scratch_dir(spark, "last_seen_store")
+    merge.merge_stream(
+        spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "upsert_ckpt"), store,
+        merge.upsert_user_last_seen,
+    )
+    return merge.read_current(spark, merge.Store(store, merge.LAST_SEEN_SCHEMA))

@@ -46,6 +46,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint`` at the shared root when it has no folder yet."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder path under the shared root."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", purpose)
