@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, approx, quality, rankings, reports, sessions
+from clickpulse.operators import activity, approx, baskets, quality, rankings, reports, sessions
 from clickpulse.plans import archive, generator, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
@@ -521,3 +521,26 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         merge.upsert_user_last_seen,
     )
     return merge.read_current(spark, merge.Store(store, merge.LAST_SEEN_SCHEMA))
+
+
+# --- baskets ----------------------------------------------------------------
+
+
+def frequent_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pairs carted or bought by at least one percent of shoppers."""
+    return baskets.frequent_item_pairs(click_log(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item sets of any size carted or bought by at least one percent of shoppers."""
+    return baskets.frequent_itemsets(click_log(spark, data_dir))
+
+
+def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart association rules with confidence at least 0.3."""
+    return baskets.item_association_rules(click_log(spark, data_dir))
+
+
+def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the five items most alike by their viewers."""
+    return baskets.item_similarity(click_log(spark, data_dir))
