@@ -9,15 +9,13 @@ its text unchanged, JSON null or a missing key gives null, and any other
 value gives its JSON text.  Missing keys, nulls and extra keys never make
 a line unloadable.
 
-Parsing uses Spark's variant type (``try_parse_json``), which rejects
-malformed text and exact duplicate keys without failing the task; the
-text parser ``from_json`` runs only for the rare lines variant parsing
-rejects, to tell exact duplicate keys apart from broken text.
+All of it is built from Spark's JSON functions, which return null rather
+than fail on a bad line, so one malformed line never stops a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
@@ -44,6 +42,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
     "allowUnquotedControlChars": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowComments": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -52,37 +52,53 @@ def _is_blank(line: Column) -> Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
-def _lowered_key_count(m: Column) -> Column:
-    return F.size(F.array_distinct(F.transform(F.map_keys(m), lambda k: F.lower(k))))
+def _has_case_duplicate(keys: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
 
 
-def parse_columns(line: str | Column = "line") -> dict[str, Column]:
-    """Expressions for one landed line.
-
-    Returns ``reason`` (null for a loadable line), ``raw`` (the object as a
-    string map with its original keys, null unless it parsed as an object)
-    and ``fields`` (the same map with lower-cased keys, null unless the
-    line is loadable).
-    """
-    text = F.col(line) if isinstance(line, str) else line
-    variant = F.try_parse_json(text)
-    raw = F.try_variant_get(variant, "$", "map<string,string>")
-    exact_duplicate = F.from_json(text, "map<string,string>", _STRICT_JSON).isNotNull()
-    reason = (
+def _reason(text: Column, keys: Column, raw: Column) -> Column:
+    return (
         F.when(_is_blank(text), F.lit("blank"))
-        .when(variant.isNull() & exact_duplicate, F.lit("duplicate_key"))
-        .when(variant.isNull(), F.lit("not_json"))
-        .when(raw.isNull(), F.lit("not_object"))
-        .when(~text.rlike(r"\}\s*$"), F.lit("not_json"))
-        .when(_lowered_key_count(raw) < F.size(raw), F.lit("duplicate_key"))
+        .when(keys.isNull() & F.try_parse_json(text).isNull(), F.lit("not_json"))
+        .when(keys.isNull(), F.lit("not_object"))
+        .when(raw.isNull() | ~text.rlike(r"\}\s*$"), F.lit("not_json"))
+        .when(_has_case_duplicate(keys), F.lit("duplicate_key"))
     )
-    fields = F.when(reason.isNull(), F.transform_keys(raw, lambda k, _v: F.lower(k)))
-    return {"reason": reason, "raw": raw, "fields": fields}
 
 
-def with_parsed(lines, line: str = "line"):
-    """Adds ``reason``, ``raw`` and ``fields`` columns to a lines DataFrame."""
-    return lines.withColumns(parse_columns(line))
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns computed exactly once per row.
+
+    A one-row generator is a boundary Catalyst does not inline through, so
+    a later filter or projection on these columns reuses the computed
+    values instead of repeating the JSON reads.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Adds ``reason``, ``raw`` and ``fields`` to a DataFrame of landed lines.
+
+    ``reason`` is null for a loadable line; ``raw`` is the object as a
+    string map with its original keys (exact duplicate keys collapse);
+    ``fields`` is that map with lower-cased keys, null unless the line is
+    loadable.
+
+    Two single-pass JSON reads do the work: ``json_object_keys`` lists the
+    top-level keys of an object, exact duplicates included, and is null for
+    anything else; ``from_json`` with strict options yields the values.
+    The variant parser only runs for the few lines that are not objects,
+    to tell valid JSON (``not_object``) from broken text (``not_json``).
+    """
+    text = F.col(line)
+    read = _once(
+        lines,
+        _keys=F.json_object_keys(text),
+        raw=F.from_json(text, "map<string,string>", _STRICT_JSON),
+    )
+    judged = _once(read, reason=_reason(text, F.col("_keys"), F.col("raw")))
+    fields = F.when(F.col("reason").isNull(), F.transform_keys("raw", lambda k, _v: F.lower(k)))
+    return judged.withColumn("fields", fields).drop("_keys")
 
 
 def field(name: str, fields: str | Column = "fields") -> Column:

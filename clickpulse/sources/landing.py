@@ -9,25 +9,39 @@ to a quarantine table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
-from clickpulse.functions.landing import GENERATOR_KEYS, event_columns, parse_columns, with_parsed
+from clickpulse.functions.landing import GENERATOR_KEYS, event_columns, with_parsed
 
 LANDING_SCHEMA = "line_id bigint, batch string, line string"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spreads an input held in fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a few large landed files (or one unsplittable
+    row group) would otherwise parse on a handful of cores.  Inputs that
+    already span the cluster are left as they are, without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def loadable_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The event rows of all loadable lines; repeated lines stay."""
-    parsed = with_parsed(lines)
+    parsed = with_parsed(spread(lines))
     return parsed.where(F.col("reason").isNull()).select(*keep, *event_columns())
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every unloadable line with its reason: line_id, batch, reason, line."""
     return (
-        with_parsed(lines)
+        with_parsed(spread(lines))
         .where(F.col("reason").isNotNull())
         .select("line_id", "batch", "reason", "line")
     )
@@ -65,15 +79,31 @@ def load_click_table(
     tasks instead of one.  Returns the fact table read back by name.
     """
     spark = lines.sparkSession
-    events = loadable_events(lines).select(*EVENT_COLUMNS)
-    _table_writer(events, path, buckets).saveAsTable(table)
-    (
-        bad_lines(lines)
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("path", quarantine_path)
-        .saveAsTable(quarantine_table)
+    # Parsed once and kept for both outputs; a lost block is recomputed.
+    parsed = (
+        with_parsed(spread(lines))
+        .select(
+            "line_id",
+            "batch",
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            *event_columns(),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        events = parsed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        _table_writer(events, path, buckets).saveAsTable(table)
+        (
+            parsed.where(F.col("reason").isNotNull())
+            .select("line_id", "batch", "reason", "line")
+            .write.mode("overwrite")
+            .format("parquet")
+            .option("path", quarantine_path)
+            .saveAsTable(quarantine_table)
+        )
+    finally:
+        parsed.unpersist()
     return spark.table(table).select(*EVENT_COLUMNS)
 
 
@@ -92,7 +122,7 @@ def read_landing_strict(lines: DataFrame) -> DataFrame:
     failed read publishes nothing.  The check rides in the same pass as the
     parse.
     """
-    parsed = with_parsed(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
+    parsed = with_parsed(spread(lines)).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
     guard = F.when(
         F.col("reason").isNotNull(),
         F.raise_error(
@@ -135,22 +165,19 @@ def landing_counts(lines: DataFrame) -> DataFrame:
     """
     exact = F.array(*[F.lit(k) for k in GENERATOR_KEYS])
     lowered = F.array(*[F.lit(k.lower()) for k in GENERATOR_KEYS])
-    p = parse_columns()
-    per_line = lines.select(
+    loadable = F.col("reason").isNull()
+    per_line = with_parsed(spread(lines)).select(
         "batch",
         "line",
-        p["reason"].isNotNull().alias("bad"),
+        (~loadable).alias("bad"),
         F.when(
-            p["reason"].isNull(),
+            loadable,
             F.exists(
-                F.map_keys(p["raw"]),
+                F.map_keys("raw"),
                 lambda k: F.array_contains(lowered, F.lower(k)) & ~F.array_contains(exact, k),
             ),
         ).alias("odd"),
-        F.when(
-            p["reason"].isNull(),
-            F.exists(lowered, lambda c: p["fields"].getItem(c).isNull()),
-        ).alias("missing"),
+        F.when(loadable, F.exists(lowered, lambda c: F.col("fields").getItem(c).isNull())).alias("missing"),
     )
     per_text = per_line.groupBy("batch", "line").agg(
         F.count(F.lit(1)).alias("n"),
