@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, approx, baskets, quality, rankings, reports, sessions
+from clickpulse.operators import activity, approx, baskets, models, quality, rankings, reports, sessions
 from clickpulse.plans import archive, generator, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
@@ -544,3 +544,23 @@ def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the five items most alike by their viewers."""
     return baskets.item_similarity(click_log(spark, data_dir))
+
+
+# --- shopper models -----------------------------------------------------------
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers in four k-means segments by their mix of cart actions."""
+    segments, _ = models.user_segments(click_log(spark, data_dir))
+    return segments
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, five unbought items ranked by an implicit-feedback ALS model."""
+    return models.item_recommendations(click_log(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, the chance to buy from a model fit on earlier shoppers."""
+    scores, _ = models.purchase_propensity(click_log(spark, data_dir))
+    return scores
