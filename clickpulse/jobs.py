@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import activity, approx, baskets, models, quality, rankings, reports, sessions
-from clickpulse.plans import archive, generator, pipeline, runlog
+from clickpulse.plans import archive, daily, generator, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table, table_glob
@@ -564,3 +564,26 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper, the chance to buy from a model fit on earlier shoppers."""
     scores, _ = models.purchase_propensity(click_log(spark, data_dir))
     return scores
+
+
+# --- the daily job --------------------------------------------------------------
+
+
+def daily_click_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven-step daily job in a fresh workspace; one row per step run."""
+    name = scratch_table("daily_run")
+    workspace = scratch_dir(spark, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{workspace}/db'")
+    lines = landing_lines(spark, data_dir)
+    run = daily.DailyRun(
+        spark=spark,
+        workspace=workspace,
+        runner="runner-local",
+        word_lists=read_table(spark, data_dir, "word_lists"),
+        landed=lines,
+        as_of=AS_OF,
+        seed=42,
+        events_per_batch=lines.count(),
+        database=name,
+    )
+    return run.run()
