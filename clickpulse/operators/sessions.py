@@ -1,19 +1,14 @@
 """Sessions: a shopper's clicks split wherever they pause longer than a gap.
 
 Sorting all of one shopper's clicks in a single task would not survive a
-shopper who owns a third of the data, so the split is done in two levels:
-
-1. Clicks are ordered within (shopper, time slice) windows, where a slice
-   is a fixed stretch of time (a minute by default).  Each click learns
-   whether it opens a new session inside its slice.
-2. Slices are summarised (first and last click, breaks inside) and a
-   window over each shopper's *slices* - bounded by the calendar, not by
-   clicks - decides whether a slice opens with a new session and numbers
-   sessions across slices.
-
-Sessions are then aggregated per (shopper, session); min, max and count
-combine partially, so even one endless session of a hot shopper is
-pre-summed in every task.
+shopper who owns a third of the data, so no job here orders raw clicks.
+Time is cut into slices no wider than the gap.  Two clicks of one slice
+are never more than a gap apart, so a session never breaks inside a
+slice, and clicks only need a partial aggregate per (shopper, slice):
+first click, last click, count.  A window over each shopper's *slices*,
+which are bounded by the calendar rather than by clicks, then opens a new
+session wherever a slice starts more than a gap after the previous one
+ended, and numbers the sessions.
 """
 
 from __future__ import annotations
@@ -35,36 +30,28 @@ def click_times(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(clicks: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 60) -> DataFrame:
-    """Adds ``session`` (1, 2, ... per shopper, in time order) to (userid, t) clicks.
+def session_slices(clicks: DataFrame, gap_seconds: int = 1800, slice_seconds: int | None = None) -> DataFrame:
+    """Per (userid, slice) of (userid, t) clicks: first_t, last_t, n and its ``session``.
 
-    A new session starts at a shopper's first click and at every click more
-    than ``gap_seconds`` after the previous one.
+    ``session`` numbers a shopper's sessions 1, 2, ... in time order.  A new
+    session starts at a shopper's first click and at every click more than
+    ``gap_seconds`` after the previous one.  ``slice_seconds`` defaults to
+    the gap and may not exceed it.
     """
+    width = slice_seconds or gap_seconds
+    if width > gap_seconds:
+        raise ValueError("slices must not be wider than the gap")
     gap = gap_seconds * 1_000_000
-    sliced = clicks.withColumn("slice", F.floor(F.col("t") / (slice_seconds * 1_000_000)))
-    in_slice = Window.partitionBy("userid", "slice").orderBy("t")
-    prev = F.lag("t").over(in_slice)
-    marked = sliced.withColumn(
-        "inner_break", F.coalesce(((F.col("t") - prev) > gap).cast("int"), F.lit(0))
-    ).withColumn(
-        "breaks_before",
-        F.sum("inner_break").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    slices = marked.groupBy("userid", "slice").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("inner_break").alias("inner")
+    slices = (
+        clicks.groupBy("userid", F.floor(F.col("t") / (width * 1_000_000)).alias("slice"))
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
     )
     by_slice = Window.partitionBy("userid").orderBy("slice")
-    prev_last = F.lag("last_t").over(by_slice)
-    opens = F.coalesce(((F.col("first_t") - prev_last) > gap).cast("int"), F.lit(1))
-    slices = slices.withColumn("opens", opens).withColumn(
-        "base",
-        F.sum(F.col("opens") + F.col("inner")).over(by_slice.rowsBetween(Window.unboundedPreceding, 0))
-        - F.col("inner"),
-    )
-    return marked.join(slices.select("userid", "slice", "base"), ["userid", "slice"]).select(
-        "userid", "t", (F.col("base") + F.col("breaks_before")).cast("bigint").alias("session")
-    )
+    opens = F.coalesce(((F.col("first_t") - F.lag("last_t").over(by_slice)) > gap).cast("int"), F.lit(1))
+    return slices.withColumn("_open", opens).withColumn(
+        "session",
+        F.sum("_open").over(by_slice.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"),
+    ).drop("_open")
 
 
 def session_gap_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -75,9 +62,9 @@ def session_gap_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFram
     from its first to its last click.
     """
     per_session = (
-        sessionize(click_times(events), gap_seconds)
+        session_slices(click_times(events), gap_seconds)
         .groupBy("userid", "session")
-        .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("first_t").alias("start"), F.max("last_t").alias("end"), F.sum("n").alias("n"))
         .withColumn("seconds", (F.col("end") - F.col("start")) / 1_000_000)
     )
     return per_session.groupBy("userid").agg(

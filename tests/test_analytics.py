@@ -39,3 +39,40 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql, digits=6)
+
+
+@pytest.mark.parametrize("slice_seconds", [1, 60, 1800])
+def test_session_boundaries_against_python(spark, slice_seconds):
+    import random
+
+    rng = random.Random(3)
+    # made-up click times for the test, in microseconds
+    rows = []
+    for u in ["a", "b", "c"]:
+        t = 1_700_000_000_000_000
+        for _ in range(300):
+            t += rng.choice([1, 59_000_000, 1_800_000_000, 1_800_000_001, 5_000_000_000, 30_000_000])
+            rows.append((u, t))
+            if rng.random() < 0.1:
+                rows.append((u, t))
+    clicks = spark.createDataFrame(rows, "userid string, t bigint")
+    got = {
+        (r.userid, r.session): (r.first_t, r.last_t, r.n)
+        for r in sessions.session_slices(clicks, 1800, slice_seconds)
+        .groupBy("userid", "session")
+        .agg({"first_t": "min", "last_t": "max", "n": "sum"})
+        .withColumnsRenamed({"min(first_t)": "first_t", "max(last_t)": "last_t", "sum(n)": "n"})
+        .collect()
+    }
+    want = {}
+    for u in ["a", "b", "c"]:
+        ts = sorted(t for v, t in rows if v == u)
+        session, start, prev, n = 0, None, None, 0
+        for t in ts:
+            if prev is None or t - prev > 1_800_000_000:
+                if prev is not None:
+                    want[(u, session)] = (start, prev, n)
+                session, start, n = session + 1, t, 0
+            prev, n = t, n + 1
+        want[(u, session)] = (start, prev, n)
+    assert got == want
