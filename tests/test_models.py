@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from clickpulse import jobs
 from clickpulse.operators import models
+from clickpulse.operators.ids import dense_ids
 
 
 def test_dense_ids_are_a_permutation(spark):
     df = spark.range(5000).select((F.col("id") % 1234).cast("string").alias("k"))
-    ids = models.dense_ids(df, "k", "kid", buckets=16).collect()
+    ids = dense_ids(df, "k", "kid", buckets=16).collect()
     assert sorted(r.kid for r in ids) == list(range(1234))
     assert len({r.k for r in ids}) == 1234
 
