@@ -1,4 +1,4 @@
-"""Small DuckDB SQL fragments used by the reference queries beside each job.
+"""Small DuckDB SQL fragments for the DuckDB statements kept beside each job.
 
 They restate, in DuckDB's dialect, the column rules of
 :mod:`clickpulse.functions.columns` so that tests can compare a Spark job

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 STEPS = 11
 
 # Last word of a successful step's status line, by step number: steps 1-3
-# and 7-10 print "Completed!", the three Hive steps 4-6 end with "Time
-# taken: ... seconds", and step 11 ends by opening the chart web page.
+# and 7-10 print "Completed!", steps 4-6 (the load and the first two
+# reports) end with "Time taken: ... seconds", and step 11 ends by opening
+# the chart web page.
 SUCCESS_WORD = {
     1: "Completed!",
     2: "Completed!",

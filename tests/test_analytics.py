@@ -1,4 +1,4 @@
-"""Quality, activity and session jobs against DuckDB reference statements."""
+"""Quality, activity and session jobs against DuckDB statements."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql, digits=6)
 

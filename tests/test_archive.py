@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
@@ -52,6 +52,7 @@ def test_rearchive_replaces_only_that_batch(spark):
 
 def test_compaction_packs_each_line_once(spark):
     store = _store(spark)
+    # made-up landed lines for the test, a blank one included
     archive.archive_batches(_lines(spark, [(1, "01-09-2026_00", "x"), (2, "01-09-2026_00", "")]), store)
     first = {tuple(r) for r in archive.compact_archive(spark, store).collect()}
     assert first == {(dt.date(2026, 9, 1), 1, 2)}
@@ -67,6 +68,7 @@ def test_compaction_packs_each_line_once(spark):
 
 def test_expiry_is_strict_and_skips_unpacked(spark):
     store = _store(spark)
+    # made-up landed lines for the test, dated around a 2022-12-06 run
     rows = [
         (1, "28-11-2022_00", "a"),
         (2, "29-11-2022_00", "b"),

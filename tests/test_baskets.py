@@ -135,6 +135,6 @@ def test_rules_on_made_up_baskets(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_item_similarity_matches_reference_sql(spark, data_root, folder):
+def test_item_similarity_matches_duckdb_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same(jobs.item_similarity(spark, d), duck(d), baskets.ITEM_SIMILARITY_SQL, digits=9)

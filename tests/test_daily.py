@@ -51,6 +51,7 @@ def test_stop_then_resume(spark, data_root):
 
 def test_failure_is_logged_and_resumed(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
+    # the landed lines made unreadable for the test, so that archiving fails
     broken = jobs.landing_lines(spark, d).withColumn(
         "line", F.when(F.col("line_id") > 0, F.raise_error(F.lit("disk gone"))).otherwise(F.col("line"))
     )
