@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import item_of
 from clickpulse.functions.sql import item_sql
 from clickpulse.operators.ids import dense_ids
+from clickpulse.sources.tables import broadcast_if_small
 
 BASKET_ACTIONS = ["addtocart", "purchase"]
 
@@ -141,7 +142,7 @@ def item_similarity(events: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("userid", item_of("url").alias("item"))
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
-    catalogue = dense_ids(views, "item", "idx")
+    catalogue = broadcast_if_small(dense_ids(views, "item", "idx"))
     dim = catalogue.count()
     if dim == 0:
         return events.sparkSession.createDataFrame([], "item string, rank int, other_item string, similarity double")

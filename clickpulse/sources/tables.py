@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +82,22 @@ def publish(df: DataFrame, table: str, path: str, partition_by: list[str] | None
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     """Scan a published report by its catalog name."""
     return spark.table(table)
+
+
+# Most rows a derived lookup table may hold to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialises a derived lookup table and broadcasts it when it is small.
+
+    The table is checkpointed into the shared checkpoint folder (computed
+    once, lineage cut) and counted; up to ``max_rows`` rows it is marked
+    for broadcast, otherwise it is returned as is and joins against it
+    shuffle, with adaptive execution splitting any skewed key.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    if saved.count() <= max_rows:
+        return F.broadcast(saved)
+    return saved
