@@ -7,6 +7,7 @@ failing step raises, so a partial refresh is never reported as success.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,19 @@ class Warehouse:
 
 
 def publish_reports(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publishes the six reports over ``events``; returns them read back."""
-    out = {}
-    for name, (build, _) in REPORTS.items():
-        out[name] = publish(build(events), warehouse.name(name), warehouse.path(name))
-    return out
+    """Publishes the six reports over ``events``; returns them read back.
+
+    The six jobs are independent, so they are submitted together and Spark
+    runs their tasks side by side; the first failure is raised.
+    """
+
+    def one(name: str) -> DataFrame:
+        build, _ = REPORTS[name]
+        return publish(build(events), warehouse.name(name), warehouse.path(name))
+
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        futures = {name: pool.submit(one, name) for name in REPORTS}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def report_summary(published: dict[str, DataFrame]) -> DataFrame:
