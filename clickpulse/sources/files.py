@@ -62,14 +62,17 @@ def write_partitioned_json(events: DataFrame, root: str) -> None:
     )
 
 
-def read_partitioned_json(spark: SparkSession, root: str) -> DataFrame:
+def read_partitioned_json(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Reads a ``location=...`` tree of JSON event files back, inferring nothing numeric.
 
-    The data columns are inferred with every primitive read as text, and
-    the partition value is kept as text (partition-type inference is turned
-    off while the tree is resolved), so ``007`` stays ``007``.  Columns
-    missing from every file come back as null text.
+    Without ``schema`` the data columns are inferred with every primitive
+    read as text, and the partition value is kept as text (partition-type
+    inference is turned off while the tree is resolved), so ``007`` stays
+    ``007``.  Columns missing from every file come back as null text.  With
+    ``schema`` (which must include ``location``) nothing is inferred.
     """
+    if schema is not None:
+        return spark.read.schema(schema).json(root)
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "false")

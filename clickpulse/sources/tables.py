@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators import reports
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``data_dir``."""
@@ -101,3 +103,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     return saved
+
+
+def register_views(events: DataFrame, prefix: str = "") -> list[str]:
+    """Exposes events and their per-action counts to SQL as temporary views.
+
+    Creates ``<prefix>clickstream`` (the events with ``item`` added) and
+    ``<prefix>item_action_counts`` and ``<prefix>user_action_counts``
+    (rows per key and cart action).  Returns the view names.
+    """
+    views = {
+        f"{prefix}clickstream": reports.enriched_events(events),
+        f"{prefix}item_action_counts": reports.action_counts(events, "item"),
+        f"{prefix}user_action_counts": reports.action_counts(events, "userid"),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -155,3 +155,28 @@ def test_partitioned_json_round_trip(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     want = jobs.click_log(spark, d).where(F.col("location").isNotNull() & (F.col("location") != ""))
     assert rows_of_spark(jobs.partitioned_json_scan(spark, d)) == rows_of_spark(want)
+
+
+def test_partitioned_json_with_declared_schema(spark, data_root):
+    from clickpulse.sources import files
+
+    d = os.path.join(data_root, "odd")
+    events = jobs.click_log(spark, d).where(F.col("location").isNotNull() & (F.col("location") != ""))
+    root = scratch_dir(spark, "json_tree")
+    files.write_partitioned_json(events, root)
+    schema = ", ".join(f"{c} string" for c in brute.COLUMNS)
+    back = files.read_partitioned_json(spark, root, schema).select(*brute.COLUMNS)
+    assert rows_of_spark(back) == rows_of_spark(events)
+
+
+def test_registered_views_answer_sql(spark, data_root):
+    from clickpulse.sources.tables import register_views
+
+    d = os.path.join(data_root, "odd")
+    names = register_views(jobs.click_log(spark, d), prefix="case_")
+    assert names == ["case_clickstream", "case_item_action_counts", "case_user_action_counts"]
+    total = spark.sql("SELECT sum(`count`) FROM case_user_action_counts").first()[0]
+    cart = spark.sql(
+        "SELECT count(*) FROM case_clickstream WHERE action IN ('view','addtocart','removefromcart','purchase')"
+    ).first()[0]
+    assert total == cart
