@@ -94,14 +94,44 @@ def _loadable_fields(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).where(F.col("reason").isNull())
 
 
-def _complete_counts(
-    spark: SparkSession, counts: DataFrame, checkpoint: str, result_path: str, schema: str
+# Hash buckets of a live-count result; a micro-batch rewrites only the
+# buckets its changed keys fall in.
+RESULT_BUCKETS = 64
+
+
+def _upserted_counts(
+    spark: SparkSession, counts: DataFrame, keys: list[str], checkpoint: str, result_path: str, schema: str
 ) -> DataFrame:
+    """Runs a streaming aggregate in update mode, upserting changed keys.
+
+    Each micro-batch carries the new totals of the keys it changed.  The
+    stored rows of the touched hash buckets are read, rows with those keys
+    (null matching null) are replaced, and only those buckets' partitions
+    are rewritten; a replayed micro-batch writes the same rows again.
+    """
+    ensure_checkpoint_dir(spark)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(RESULT_BUCKETS)).cast("int")
+
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        updates = batch.withColumn("_bucket", bucket).persist()
+        try:
+            # At most RESULT_BUCKETS small integers.
+            touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
+            if not touched:
+                return
+            stored = _read_or_empty(spark, result_path, schema + ", _bucket int").where(
+                F.col("_bucket").isin(touched)
+            )
+            changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+            same_key = [stored[k].eqNullSafe(changed[f"_u_{k}"]) for k in keys]
+            kept = stored.join(changed, same_key, "left_anti")
+            merged = kept.unionByName(updates).checkpoint(eager=True)
+            _overwrite_partitions(merged, result_path, ["_bucket"])
+        finally:
+            updates.unpersist()
 
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(write_epoch), checkpoint)
-    return _read_or_empty(spark, result_path, schema)
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write_epoch), checkpoint)
+    return _read_or_empty(spark, result_path, schema + ", _bucket int").drop("_bucket")
 
 
 def location_traffic_stream(spark: SparkSession, lines: DataFrame, checkpoint: str, result_path: str) -> DataFrame:
@@ -113,13 +143,15 @@ def location_traffic_stream(spark: SparkSession, lines: DataFrame, checkpoint: s
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("traffic_count"))
     )
-    return _complete_counts(spark, counts, checkpoint, result_path, "location string, traffic_count bigint")
+    return _upserted_counts(
+        spark, counts, ["location"], checkpoint, result_path, "location string, traffic_count bigint"
+    )
 
 
 def active_users_stream(spark: SparkSession, lines: DataFrame, checkpoint: str, result_path: str) -> DataFrame:
     """Loadable lines per shopper (null shopper as one row), kept current."""
     counts = _loadable_fields(lines).select(field("userid")).groupBy("userid").agg(F.count(F.lit(1)).alias("count"))
-    return _complete_counts(spark, counts, checkpoint, result_path, "userid string, count bigint")
+    return _upserted_counts(spark, counts, ["userid"], checkpoint, result_path, "userid string, count bigint")
 
 
 def item_cart_stream(spark: SparkSession, lines: DataFrame, checkpoint: str, result_path: str) -> DataFrame:
@@ -132,7 +164,9 @@ def item_cart_stream(spark: SparkSession, lines: DataFrame, checkpoint: str, res
         .agg(*cart_counts())
     )
     schema = "item string, " + ", ".join(f"{a}_count bigint" for a in CART_ACTIONS)
-    return _complete_counts(spark, counts, checkpoint, result_path, schema).where(all_cart_actions_present())
+    return _upserted_counts(spark, counts, ["item"], checkpoint, result_path, schema).where(
+        all_cart_actions_present()
+    )
 
 
 DEDUP_SCHEMA = "line_id bigint, line string, batch string"
