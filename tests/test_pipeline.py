@@ -45,3 +45,11 @@ def test_publish_replaces_content(spark, data_root):
     empty = publish(reports.active_users(events.where("false")), name, path)
     assert empty.count() == 0
     assert empty.schema.simpleString() == "struct<userid:string,count:bigint>"
+
+
+def test_command_line_lists_every_job():
+    from clickpulse.__main__ import job_names
+
+    names = job_names()
+    assert "top_cart_items" in names and "daily_click_run" in names
+    assert "click_log" in names and len(names) >= 80
