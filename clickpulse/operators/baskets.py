@@ -3,9 +3,9 @@
 A shopper's basket is the set of items they put in their cart or bought.
 Baskets are built from distinct (shopper, item) pairs, so a basket holds
 at most one entry per catalogue item however many clicks its shopper
-made.  Frequent item sets and rules come from Spark's parallel FP-growth
+made.  Frequent item sets come from Spark's parallel FP-growth
 (``pyspark.ml.fpm.FPGrowth``), which never enumerates the pairs inside a
-basket as rows.  Item similarity sums per-shopper outer products of view
+basket as rows; rules are derived from the frequent sets with joins.  Item similarity sums per-shopper outer products of view
 vectors inside each task (a Gram matrix over the item catalogue) and adds
 the partial matrices up with one aggregate.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import item_of
 from clickpulse.functions.sql import item_sql
 from clickpulse.operators.ids import dense_ids
-from clickpulse.sources.tables import broadcast_if_small
+from clickpulse.sources.tables import broadcast_if_small, ensure_checkpoint_dir
 
 BASKET_ACTIONS = ["addtocart", "purchase"]
 
@@ -60,9 +60,7 @@ def fit_fp_growth(events: DataFrame, min_support: int | None = None, min_confide
         data.unpersist()
         return None, 0, min_support or 1
     support = min_support or default_min_support(count)
-    model = FPGrowth(
-        itemsCol="items", minSupport=(support - 0.5) / count, minConfidence=min_confidence
-    ).fit(data)
+    model = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / count, minConfidence=min_confidence).fit(data)
     return model, count, support
 
 
@@ -95,16 +93,43 @@ _RULES_SCHEMA = "antecedent array<string>, consequent string, support bigint, co
 def item_association_rules(
     events: DataFrame, min_support: int | None = None, min_confidence: float = 0.3
 ) -> DataFrame:
-    """Rules 'shoppers who carted these also carted that' with confidence and lift."""
-    model, count, _ = fit_fp_growth(events, min_support, min_confidence)
+    """Rules 'shoppers who carted these also carted that' with confidence and lift.
+
+    For every frequent set S of two or more items and each member y, the
+    rule S - {y} -> y has support = support(S), confidence = support(S) /
+    support(S - {y}) and lift = confidence / (support({y}) / baskets).  The
+    frequent sets are mined once and checkpointed; each set is exploded
+    into its candidate rules, which are joined with the sets on the
+    (sorted) antecedent and with the single items on the consequent.
+    """
+    model, count, _ = fit_fp_growth(events, min_support)
+    spark = events.sparkSession
     if model is None:
-        return events.sparkSession.createDataFrame([], _RULES_SCHEMA)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * F.lit(count)).cast("bigint").alias("support"),
-        "confidence",
-        "lift",
+        return spark.createDataFrame([], _RULES_SCHEMA)
+    ensure_checkpoint_dir(spark)
+    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq")).checkpoint(eager=True)
+    candidates = (
+        sets.where(F.size("items") >= 2)
+        .select(F.explode("items").alias("consequent"), "items", F.col("freq").alias("support"))
+        .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    )
+    antecedents = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_ante"))
+    singles = broadcast_if_small(
+        sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_cons"))
+    )
+    confidence = F.col("support") / F.col("_ante")
+    return (
+        candidates.join(antecedents, "antecedent")
+        .withColumn("confidence", confidence.cast("double"))
+        .where(F.col("confidence") >= F.lit(min_confidence))
+        .join(singles, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            F.col("support").cast("bigint").alias("support"),
+            "confidence",
+            (F.col("confidence") / (F.col("_cons") / F.lit(count))).alias("lift"),
+        )
     )
 
 
