@@ -346,6 +346,16 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_cohort_retention(click_log(spark, data_dir))
 
 
+def location_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: views, adds, purchases and conversion rates."""
+    return activity.location_conversion_rates(click_log(spark, data_dir))
+
+
+def item_removal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carted item: adds, removals and removals per add."""
+    return activity.item_removal_rates(click_log(spark, data_dir))
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour of day as written in the log time."""
     return activity.hourly_traffic(click_log(spark, data_dir))

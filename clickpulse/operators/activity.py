@@ -346,3 +346,54 @@ SELECT CASE WHEN regexp_matches(logtime, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[
        count(*) AS events
 FROM click_log GROUP BY 1
 """
+
+
+def location_conversion_rates(events: DataFrame) -> DataFrame:
+    """Per location: views, adds, purchases, and purchases per view and per add.
+
+    Rates are null where their base is zero.
+    """
+    counts = (
+        events.where(F.col("location").isNotNull() & F.col("action").isin("view", "addtocart", "purchase"))
+        .groupBy("location")
+        .agg(action_count("view", "views"), action_count("addtocart", "adds"), action_count("purchase", "purchases"))
+    )
+    return counts.select(
+        "location",
+        "views",
+        "adds",
+        "purchases",
+        F.when(F.col("views") > 0, F.col("purchases") / F.col("views")).alias("purchase_per_view"),
+        F.when(F.col("adds") > 0, F.col("purchases") / F.col("adds")).alias("purchase_per_add"),
+    )
+
+
+LOCATION_CONVERSION_RATES_SQL = """
+SELECT location, views, adds, purchases,
+       CASE WHEN views > 0 THEN purchases::DOUBLE / views END AS purchase_per_view,
+       CASE WHEN adds > 0 THEN purchases::DOUBLE / adds END AS purchase_per_add
+FROM (SELECT location, count(*) FILTER (WHERE action = 'view') AS views,
+             count(*) FILTER (WHERE action = 'addtocart') AS adds,
+             count(*) FILTER (WHERE action = 'purchase') AS purchases
+      FROM click_log WHERE location IS NOT NULL AND action IN ('view', 'addtocart', 'purchase') GROUP BY 1)
+"""
+
+
+def item_removal_rates(events: DataFrame) -> DataFrame:
+    """Per item added to a cart at least once: adds, removals and removals per add."""
+    counts = (
+        events.where(F.col("url").isNotNull() & F.col("action").isin("addtocart", "removefromcart"))
+        .groupBy(item_of("url").alias("item"))
+        .agg(action_count("addtocart", "adds"), action_count("removefromcart", "removes"))
+        .where(F.col("adds") >= 1)
+    )
+    return counts.withColumn("removal_rate", F.col("removes") / F.col("adds"))
+
+
+ITEM_REMOVAL_RATES_SQL = f"""
+SELECT item, adds, removes, removes::DOUBLE / adds AS removal_rate
+FROM (SELECT {item_sql()} AS item, count(*) FILTER (WHERE action = 'addtocart') AS adds,
+             count(*) FILTER (WHERE action = 'removefromcart') AS removes
+      FROM click_log WHERE url IS NOT NULL AND action IN ('addtocart', 'removefromcart') GROUP BY 1)
+WHERE adds >= 1
+"""

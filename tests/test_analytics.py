@@ -31,6 +31,8 @@ CASES = [
     (jobs.weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
     (jobs.hourly_traffic, activity.HOURLY_TRAFFIC_SQL),
     (jobs.session_gap_sessions, sessions.SESSION_GAP_SESSIONS_SQL),
+    (jobs.location_conversion_rates, activity.LOCATION_CONVERSION_RATES_SQL),
+    (jobs.item_removal_rates, activity.ITEM_REMOVAL_RATES_SQL),
 ]
 
 
