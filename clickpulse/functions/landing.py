@@ -56,12 +56,16 @@ def _has_case_duplicate(keys: Column) -> Column:
     return F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
 
 
-def _reason(text: Column, keys: Column, raw: Column) -> Column:
+def _value_count(text: Column) -> Column:
+    """JSON values in the text (1 for one value, null when it is not JSON)."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _reason(text: Column, values: Column, keys: Column, raw: Column) -> Column:
     return (
         F.when(_is_blank(text), F.lit("blank"))
-        .when(keys.isNull() & F.try_parse_json(text).isNull(), F.lit("not_json"))
+        .when(values.isNull() | (values != 1) | raw.isNull() & keys.isNotNull(), F.lit("not_json"))
         .when(keys.isNull(), F.lit("not_object"))
-        .when(raw.isNull() | ~text.rlike(r"\}\s*$"), F.lit("not_json"))
         .when(_has_case_duplicate(keys), F.lit("duplicate_key"))
     )
 
@@ -84,21 +88,22 @@ def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     ``fields`` is that map with lower-cased keys, null unless the line is
     loadable.
 
-    Two single-pass JSON reads do the work: ``json_object_keys`` lists the
+    Three single-pass JSON reads do the work.  The line wrapped in ``[`` and
+    ``]`` is counted with ``json_array_length``: exactly one value means
+    valid JSON with nothing after it.  ``json_object_keys`` lists the
     top-level keys of an object, exact duplicates included, and is null for
-    anything else; ``from_json`` with strict options yields the values.
-    The variant parser only runs for the few lines that are not objects,
-    to tell valid JSON (``not_object``) from broken text (``not_json``).
+    anything else.  ``from_json`` with strict options yields the values.
     """
     text = F.col(line)
     read = _once(
         lines,
+        _values=_value_count(text),
         _keys=F.json_object_keys(text),
         raw=F.from_json(text, "map<string,string>", _STRICT_JSON),
     )
-    judged = _once(read, reason=_reason(text, F.col("_keys"), F.col("raw")))
+    judged = _once(read, reason=_reason(text, F.col("_values"), F.col("_keys"), F.col("raw")))
     fields = F.when(F.col("reason").isNull(), F.transform_keys("raw", lambda k, _v: F.lower(k)))
-    return judged.withColumn("fields", fields).drop("_keys")
+    return judged.withColumn("fields", fields).drop("_values", "_keys")
 
 
 def field(name: str, fields: str | Column = "fields") -> Column:

@@ -110,6 +110,13 @@ def test_quarantine_reasons_on_made_up_lines(spark):
         (9, "b", "{}"),
         (10, "b", '{"a":"x"} trailing'),
         (11, "b", '{"Location":"North"}  \r'),
+        (12, "b", '{"a":1}}'),
+        (13, "b", '{"a":1},{"b":2}'),
+        (14, "b", '{"a":1} {"b":2}'),
+        (15, "b", ' {"a":{"b":[1,{}]}} '),
+        (16, "b", "{'a':'x'}"),
+        (17, "b", '{"a":"tab\there"}'),
+        (18, "b", '"just text"'),
     ]
     lines = spark.createDataFrame(rows, landing.LANDING_SCHEMA)
     got = {r.line_id: r.reason for r in landing.bad_lines(lines).collect()}
@@ -123,6 +130,12 @@ def test_quarantine_reasons_on_made_up_lines(spark):
         7: "duplicate_key",
         8: "duplicate_key",
         10: "not_json",
+        12: "not_json",
+        13: "not_json",
+        14: "not_json",
+        16: "not_json",
+        17: "not_json",
+        18: "not_object",
     }
 
 
