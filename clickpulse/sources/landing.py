@@ -148,8 +148,10 @@ def tolerant_field_scan(lines: DataFrame, field: str = "location") -> DataFrame:
     """
     key = field.replace("\\", "\\\\").replace("'", "\\'")
     v = F.try_variant_get(F.try_parse_json(F.col("line")), f"$['{key}']", "variant")
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
     return (
-        lines.select("line_id", v.alias("v"))
+        lines.where(one_value)
+        .select("line_id", v.alias("v"))
         .where(F.schema_of_variant(F.col("v")) == "STRING")
         .select("line_id", F.col("v").cast("string").alias("value"))
     )

@@ -193,3 +193,25 @@ def test_registered_views_answer_sql(spark, data_root):
         "SELECT count(*) FROM case_clickstream WHERE action IN ('view','addtocart','removefromcart','purchase')"
     ).first()[0]
     assert total == cart
+
+
+def test_tolerant_scan_on_made_up_lines(spark):
+    # made-up landed lines for the test
+    rows = [
+        (1, "b", '{"location":"North"}'),
+        (2, "b", '{"location":"North"'),
+        (3, "b", "not json"),
+        (4, "b", '{"userID":"u1"}'),
+        (5, "b", '{"location":null}'),
+        (6, "b", '{"location":7}'),
+        (7, "b", '{"location":""}'),
+        (8, "b", ""),
+        (9, "b", '{"Location":"North"}'),
+        (10, "b", '{"location":"A&B"}'),
+        (11, "b", '{"location":"North"} trailing'),
+        (12, "b", '{"location":["x"]}'),
+        (13, "b", '{"location":"Caf\\u00e9"} \r'),
+    ]
+    lines = spark.createDataFrame(rows, landing.LANDING_SCHEMA)
+    got = sorted((r.line_id, r.value) for r in landing.tolerant_field_scan(lines).collect())
+    assert got == [(1, "North"), (7, ""), (10, "A&B"), (13, "Café")]
