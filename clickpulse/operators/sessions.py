@@ -16,13 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pattern of logtime; the hour is as written (12-hour clock, no AM/PM).
-LOGTIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
+# Pattern of logtime read as UTC (a "Z" is appended); the hour is as
+# written (12-hour clock, no AM/PM).
+LOGTIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSX"
 
 
 def click_times(events: DataFrame) -> DataFrame:
-    """(userid, t) for clicks with a shopper and a readable logtime; t in microseconds."""
-    ts = F.try_to_timestamp(F.col("logtime"), F.lit(LOGTIME_PATTERN))
+    """(userid, t) for clicks with a shopper and a readable logtime; t in microseconds.
+
+    Log times are read as UTC whatever the session time zone, so a
+    daylight-saving change never stretches or shrinks a gap.
+    """
+    ts = F.try_to_timestamp(F.concat(F.col("logtime"), F.lit("Z")), F.lit(LOGTIME_PATTERN))
     return (
         events.where(F.col("userid").isNotNull())
         .select("userid", F.unix_micros(ts).alias("t"))

@@ -78,3 +78,17 @@ def test_session_boundaries_against_python(spark, slice_seconds):
             prev, n = t, n + 1
         want[(u, session)] = (start, prev, n)
     assert got == want
+
+
+def test_sessions_ignore_the_session_time_zone(spark, data_root):
+    from tests.oracle import rows_of_spark
+
+    events = jobs.click_log(spark, os.path.join(data_root, "odd"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    want = rows_of_spark(sessions.session_gap_sessions(events))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of_spark(sessions.session_gap_sessions(events))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
