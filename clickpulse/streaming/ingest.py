@@ -90,6 +90,11 @@ def ingest_landing(
     return _read_or_empty(spark, table_path, INGESTED_SCHEMA).select("line_id", "batch", *EVENT_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The unloadable lines a streaming ingest set aside, with their reasons."""
+    return _read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select("line_id", "batch", "reason", "line")
+
+
 def _loadable_fields(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).where(F.col("reason").isNull())
 

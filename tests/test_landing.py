@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickpulse import jobs
+from clickpulse.functions.landing import REASONS
 from clickpulse.sources import landing
 from clickpulse.sources.tables import scratch_dir, scratch_table
 from tests import brute
@@ -49,6 +50,7 @@ def test_bucketed_load_has_same_rows(spark, data_root, folder):
 def test_quarantine_matches_python_rules(spark, data_root, folder):
     got = rows_of_spark(jobs.quarantine_bad_lines(spark, os.path.join(data_root, folder)))
     assert got == brute.quarantine(_lines(data_root, folder))
+    assert {row[2] for row in got} <= set(REASONS)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

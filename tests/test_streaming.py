@@ -7,7 +7,6 @@ import os
 import tempfile
 from collections import Counter, defaultdict
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,6 +63,8 @@ def test_ingest_exactly_once_across_restarts(spark, data_root):
             loc = None if f["location"] == "" else f["location"]
             want[(line_id, batch, *[f[c] for c in brute.COLUMNS[:7]], loc)] += 1
     assert rows_of_spark(result) == want
+    bad = Counter((i, b, *brute.classify(line)[:1], line) for i, b, line in lines if brute.classify(line)[0])
+    assert rows_of_spark(ingest.read_quarantine(spark, quarantine + "/q")) == bad
 
 
 def _loadable(lines):
