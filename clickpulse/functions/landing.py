@@ -56,14 +56,21 @@ def _has_case_duplicate(keys: Column) -> Column:
     return F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
 
 
-def _value_count(text: Column) -> Column:
-    """JSON values in the text (1 for one value, null when it is not JSON)."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+def value_count(text: Column) -> Column:
+    """JSON values in the text (1 for one value, null when it is not JSON).
+
+    Both wrappings are needed: text such as ``{}],[{}`` closes the array, and
+    then leaves the object that is opened around it unfinished.
+    """
+    alone = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.when(F.size(alone) == 1, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))))
 
 
 def _reason(text: Column, values: Column, keys: Column, raw: Column) -> Column:
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
     return (
         F.when(_is_blank(text), F.lit("blank"))
+        .when(keys.isNull() & listed.isNull(), F.lit("not_json"))
         .when(values.isNull() | (values != 1) | raw.isNull() & keys.isNotNull(), F.lit("not_json"))
         .when(keys.isNull(), F.lit("not_object"))
         .when(_has_case_duplicate(keys), F.lit("duplicate_key"))
@@ -97,7 +104,7 @@ def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     text = F.col(line)
     read = _once(
         lines,
-        _values=_value_count(text),
+        _values=value_count(text),
         _keys=F.json_object_keys(text),
         raw=F.from_json(text, "map<string,string>", _STRICT_JSON),
     )

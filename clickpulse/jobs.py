@@ -449,6 +449,20 @@ def expire_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.expire_archives(read_table(spark, data_dir, "archive_listing"), AS_OF)
 
 
+def delete_expired_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed days past their retention deleted from an archive of all landed lines.
+
+    The earliest and the latest day are still unpacked; the latest is today.
+    """
+    store, lines = _fresh_archive(spark), landing_lines(spark, data_dir)
+    day = archive.landing_day("batch")
+    first, last = lines.agg(F.min(day), F.max(day)).first()
+    archive.archive_batches(lines.where(~day.isin(first, last)), store)
+    archive.compact_archive(spark, store)
+    archive.archive_batches(lines.where(day.isin(first, last)), store)
+    return archive.delete_expired_archives(spark, store, last)
+
+
 def archive_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly upkeep over the listed archives and the landed lines."""
     store = _fresh_archive(spark)
@@ -520,7 +534,7 @@ def merge_item_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "merge_ckpt"), store,
         merge.merge_item_cart_counts,
     )
-    return merge.read_current(spark, merge.Store(store, merge.ITEM_CART_SCHEMA))
+    return merge.read_item_cart_counts(spark, store)
 
 
 def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +544,7 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _stream_of_landing_lines(spark, data_dir), scratch_dir(spark, "upsert_ckpt"), store,
         merge.upsert_user_last_seen,
     )
-    return merge.read_current(spark, merge.Store(store, merge.LAST_SEEN_SCHEMA))
+    return merge.read_user_last_seen(spark, store)
 
 
 # --- baskets ----------------------------------------------------------------

@@ -80,7 +80,7 @@ def step_sections(run_log: DataFrame) -> DataFrame:
         F.col("step").cast("int").alias("step"),
         "started_at",
         "ended_at",
-        (F.unix_seconds("ended_at") - F.unix_seconds("started_at")).cast("bigint").alias("seconds"),
+        F.floor((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000).cast("bigint").alias("seconds"),
         F.coalesce(last_word == _success_word(F.col("step")), F.lit(False)).alias("ok"),
         "last_line",
     )

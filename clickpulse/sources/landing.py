@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
-from clickpulse.functions.landing import GENERATOR_KEYS, event_columns, with_parsed
+from clickpulse.functions.landing import GENERATOR_KEYS, event_columns, value_count, with_parsed
 
 LANDING_SCHEMA = "line_id bigint, batch string, line string"
 
@@ -116,27 +116,16 @@ def quarantine_bad_lines(lines: DataFrame, table: str, path: str) -> DataFrame:
 def read_landing_strict(lines: DataFrame) -> DataFrame:
     """Reads landed lines against the eight-column schema, failing on bad lines.
 
-    Blank lines are skipped.  Any other line that is not one JSON object
-    with distinct keys (ignoring case) makes the whole read fail, with an
-    error naming the line and the problem, when the result is computed; a
-    failed read publishes nothing.  The check rides in the same pass as the
-    parse.
+    Blank lines are skipped.  Any other line that is not one JSON object with
+    distinct keys (ignoring case) makes the call fail with an error that names
+    the line and the problem.  All lines are checked before any row is
+    returned, so no part of a bad input is ever read.
     """
     parsed = with_parsed(spread(lines)).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
-    guard = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(
-            F.concat(
-                F.lit("malformed landed line "),
-                F.col("line_id").cast("string"),
-                F.lit(" in batch "),
-                F.coalesce(F.col("batch"), F.lit("?")),
-                F.lit(": "),
-                F.col("reason"),
-            )
-        ),
-    ).otherwise(F.lit(True))
-    return parsed.where(guard).select(*event_columns())
+    bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason").first()
+    if bad:
+        raise ValueError(f"malformed landed line {bad.line_id} in batch {bad.batch}: {bad.reason}")
+    return parsed.select(*event_columns())
 
 
 def tolerant_field_scan(lines: DataFrame, field: str = "location") -> DataFrame:
@@ -148,7 +137,7 @@ def tolerant_field_scan(lines: DataFrame, field: str = "location") -> DataFrame:
     """
     key = field.replace("\\", "\\\\").replace("'", "\\'")
     v = F.try_variant_get(F.try_parse_json(F.col("line")), f"$['{key}']", "variant")
-    one_value = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    one_value = value_count(F.col("line")) == 1
     return (
         lines.where(one_value)
         .select("line_id", v.alias("v"))

@@ -142,3 +142,30 @@ def test_generator_distributions(spark, data_root):
     hours = {int(r.logtime[11:13]) for r in rows}
     assert hours == set(range(24))
     assert ev.where(F.col("logtime").isNull()).count() == 0
+
+
+def test_late_lines_of_a_packed_batch_are_packed_too(spark):
+    store = _store(spark)
+    # made-up landed lines for the test: one batch gets lines again after it was packed
+    archive.archive_batches(_lines(spark, [(1, "01-09-2026_00", "a")]), store)
+    archive.compact_archive(spark, store)
+    for late in ([(2, "01-09-2026_00", "b")], [(3, "01-09-2026_00", "c"), (4, "01-09-2026_00", "c")]):
+        archive.archive_batches(_lines(spark, late), store)
+        archive.compact_archive(spark, store)
+        archive.compact_archive(spark, store)
+    assert sorted(r.line_id for r in spark.table(store.packed).collect()) == [1, 2, 3, 4]
+    assert spark.table(store.raw).count() == 0
+
+
+def test_only_expired_packed_days_are_deleted(spark):
+    store = _store(spark)
+    # made-up landed lines for the test
+    archive.archive_batches(_lines(spark, [(1, "01-09-2026_00", "a"), (2, "05-09-2026_00", "b")]), store)
+    archive.compact_archive(spark, store)
+    archive.archive_batches(_lines(spark, [(3, "31-08-2026_00", "c")]), store)
+    rows = archive.delete_expired_archives(spark, store, dt.date(2026, 9, 12)).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (dt.date(2026, 8, 31), False, 1, 1),
+        (dt.date(2026, 9, 1), True, 1, 0),
+        (dt.date(2026, 9, 5), True, 1, 1),
+    ]

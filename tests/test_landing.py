@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickpulse import jobs
@@ -75,9 +74,16 @@ def test_batch_quality_report(spark, data_root, folder):
 
 
 def test_strict_read_fails_on_malformed_lines(spark, data_root):
-    df = jobs.read_landing_strict(spark, os.path.join(data_root, "sf0.01"))
-    with pytest.raises(PySparkException, match="malformed landed line"):
-        df.count()
+    with pytest.raises(ValueError, match="malformed landed line"):
+        jobs.read_landing_strict(spark, os.path.join(data_root, "sf0.01")).take(5)
+
+
+@pytest.mark.parametrize("line", ['{"a":1}],[{"b":2}', "['a']", '{"a":1} {"b":2}', '{"a":1},"y":{"b":2}'])
+def test_line_that_only_wrapped_is_json_is_malformed(spark, line):
+    # made-up malformed lines for the test
+    lines = spark.createDataFrame([(1, "b", line)], landing.LANDING_SCHEMA)
+    assert [r.reason for r in landing.bad_lines(lines).collect()] == ["not_json"]
+    assert landing.tolerant_field_scan(lines, "a").count() == 0
 
 
 def test_strict_read_of_clean_lines(spark):

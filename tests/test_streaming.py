@@ -124,7 +124,7 @@ def test_merge_item_cart_counts(spark, data_root):
 
     def run(s):
         merge.merge_stream(spark, s, ck, store, merge.merge_item_cart_counts)
-        return merge.read_current(spark, merge.Store(store, merge.ITEM_CART_SCHEMA))
+        return merge.read_item_cart_counts(spark, store)
 
     result, lines = _run_in_pieces(spark, data_root, run)
     want = Counter((k, *v[:4], len(v[4])) for k, v in _cart_counts(lines).items())
@@ -139,7 +139,7 @@ def test_upsert_user_last_seen(spark, data_root):
 
     def run(s):
         merge.merge_stream(spark, s, ck, store, merge.upsert_user_last_seen)
-        return merge.read_current(spark, merge.Store(store, merge.LAST_SEEN_SCHEMA))
+        return merge.read_user_last_seen(spark, store)
 
     result, lines = _run_in_pieces(spark, data_root, run)
     per = {}
@@ -164,6 +164,16 @@ def test_upsert_user_last_seen(spark, data_root):
     assert rows_of_spark(result) == want
 
 
+@pytest.mark.parametrize("merged", [merge.merge_item_cart_counts, merge.upsert_user_last_seen])
+def test_merge_of_labels_spread_over_deliveries(spark, data_root, merged):
+    lines = jobs.landing_lines(spark, os.path.join(data_root, "odd")).limit(600)
+    whole = merged(spark, tempfile.mkdtemp() + "/s", lines)
+    store = tempfile.mkdtemp() + "/s"
+    for part in (0, 1, 1, 2):
+        pieces = merged(spark, store, lines.where(lines.line_id % 3 == part))
+    assert rows_of_spark(pieces) == rows_of_spark(whole)
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.ingest_landing_once, jobs.streaming_location_traffic, jobs.streaming_line_dedup, jobs.merge_item_cart_counts],
