@@ -2,7 +2,7 @@
 
 Documents keep their order.  A stretch of the token stream is cut into
 sequences by dynamic programming over possible cuts: document ends, sentence
-ends, and the points one full sequence after each of these.  The cost of a
+ends, and the points any number of full sequences after each of these.  The cost of a
 path is its padding plus a penalty for each cut inside a document.  Of all
 earlier cuts within reach the cheapest is found with a monotone queue, so the
 work grows with the number of cuts only.
@@ -66,11 +66,13 @@ def cut_points(ends: np.ndarray, sentences: np.ndarray, total: int, length: int)
     """All points where a sequence may end, from 0 to ``total``, with their penalties."""
     sentences = sentences[np.diff(sentences, prepend=-length) >= LEAST_GAP]
     natural = np.union1d(np.concatenate([[0], ends, [total]]), sentences)
-    points = np.union1d(natural, natural + length)
-    points = points[points <= total]
-    gaps = np.flatnonzero(np.diff(points) > length)
-    fill = [np.arange(points[g] + length, points[g + 1], length) for g in gaps]
-    points = np.union1d(points, np.concatenate(fill)) if fill else points
+    chains, last = [natural], natural + length
+    while len(last):
+        last = last[last <= total]
+        chains.append(last)
+        # A chain ends where a natural cut lies just before, as that starts one of its own.
+        last = np.unique(last[last - natural[np.searchsorted(natural, last, side="right") - 1] > 2 * LEAST_GAP]) + length
+    points = np.unique(np.concatenate(chains))
     penalties = np.full(len(points), BLUNT_CUT)
     penalties[np.isin(points, sentences, assume_unique=True)] = SENTENCE_CUT
     penalties[np.isin(points, ends)] = 0

@@ -3,7 +3,7 @@
 Two generative models of hashed tokens and token pairs are counted, one over
 example texts of the wanted quality and one over all texts.  A document's
 log weight is the log of its probability under the first over that under the
-second.  Adding Gumbel noise to the log weights and taking the k largest
+second, scaled down for long texts.  Adding Gumbel noise to the log weights and taking the k largest
 draws k documents without replacement in proportion to their weights.
 """
 
@@ -25,8 +25,10 @@ from clickpulse.llm.grams import BUCKET_BITS, gram_buckets
 MAX_EXAMPLES = 20_000
 # Documents at least this likely under the target model, relative to all text, set the number drawn.
 LEAST_WEIGHT = 1e-3
-# Pseudo-counts that each model adds in all.
-PRIOR = 1000.0
+# Occurrences added to both the expected and the found count of a bucket, so that rare tokens say little.
+PRIOR = 100.0
+# Tokens and pairs of one text depend on each other: a longer text says as much as this many.
+SPEAKING = 200
 # Most keys that are brought together to find the one at the boundary.
 FEW = 10_000
 
@@ -64,15 +66,15 @@ def log_ratios(documents: DataFrame, examples: DataFrame) -> np.ndarray:
         counts[:, bucket] = every, wanted
     if not counts[1].any():
         return np.zeros(1 << BUCKET_BITS)
-    base = (counts[0] + 1) / (counts[0].sum() + counts.shape[1])
-    target = (counts[1] + PRIOR * base) / (counts[1].sum() + PRIOR)
-    return np.log(target / base)
+    expected = counts[0] * counts[1].sum() / counts[0].sum()
+    return np.log((counts[1] + PRIOR) / (expected + PRIOR))
 
 
 def weigh(part: pa.RecordBatch, ratios: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log weight and its key, the log weight with Gumbel noise; texts without tokens get -inf."""
     buckets, offsets = gram_buckets(part.column("text"))
     weights = text.per_text(np.add, ratios[buckets], offsets, -np.inf)
+    weights *= np.minimum(1, SPEAKING / np.maximum(1, np.diff(offsets)))
     ids = part.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy().astype(np.uint64)
     drawn = (text.mix(text.mix(ids) + np.uint64(seed)) >> np.uint64(12)).astype(float) + 0.5
     return weights, weights - np.log(-np.log(drawn / 2.0**52))
