@@ -26,7 +26,7 @@ from clickpulse.llm.components import components
 from clickpulse.llm.frames import groups, saved
 
 # Vectors that shape the tree, vectors per block, and the least share of the sample worth a node of its own.
-SAMPLE, BLOCK, LEAST_SHARE = 4096, 4096, 1 / 64
+SAMPLE, BLOCK, LEAST_SHARE = 1024, 4096, 1 / 64
 LEVELS = 4
 # Above the rounding error of a cosine in single precision.
 ROUNDING = 1e-5
