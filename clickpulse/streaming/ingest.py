@@ -42,9 +42,23 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+# Most files that one micro-batch writes into one partition folder.
+FILES_PER_PARTITION = 8
+
+
+def _overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], files: int = FILES_PER_PARTITION
+) -> None:
+    """Replaces the partitions that ``df`` has rows for, with at most ``files`` files each.
+
+    Rows are shuffled by partition and by a hash of their other columns, so
+    tasks do not each write into every partition and a busy one is shared.
+    """
+    others = [c for c in df.columns if c not in partition_by]
+    share = F.pmod(F.xxhash64(*others), F.lit(files))
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by, share)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -78,7 +92,7 @@ def ingest_landing(
             rows = parsed.where(F.col("reason").isNull()).select(
                 "line_id", "batch", *event_columns(), "ingest_epoch"
             )
-            _overwrite_partitions(rows.hint("rebalance", "location"), table_path, ["location", "ingest_epoch"])
+            _overwrite_partitions(rows, table_path, ["location", "ingest_epoch"])
             bad = parsed.where(F.col("reason").isNotNull()).select(
                 "line_id", "batch", "reason", "line", "ingest_epoch"
             )
@@ -131,7 +145,7 @@ def _upserted_counts(
             same_key = [stored[k].eqNullSafe(changed[f"_u_{k}"]) for k in keys]
             kept = stored.join(changed, same_key, "left_anti")
             merged = kept.unionByName(updates).checkpoint(eager=True)
-            _overwrite_partitions(merged, result_path, ["_bucket"])
+            _overwrite_partitions(merged, result_path, ["_bucket"], files=1)
         finally:
             updates.unpersist()
 

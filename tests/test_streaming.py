@@ -180,3 +180,13 @@ def test_merge_of_labels_spread_over_deliveries(spark, data_root, merged):
 )
 def test_registered_stream_jobs_read_the_table(spark, data_root, job):
     assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
+
+
+def test_micro_batches_write_few_files_per_partition(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "landing_lines.parquet")).repartition(40)
+    folder = tempfile.mkdtemp()
+    ingest._overwrite_partitions(lines, folder + "/t", ["batch"], files=2)
+    for label in os.scandir(folder + "/t"):
+        if label.is_dir():
+            assert sum(f.endswith(".parquet") for f in os.listdir(label)) <= 2
+    assert spark.read.parquet(folder + "/t").count() == lines.count()
