@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from clickpulse import jobs
@@ -69,14 +72,44 @@ def test_recommendations_follow_taste_groups(spark):
     assert hits >= 0.9 * len(top)
 
 
-def test_propensity_beats_chance_on_later_shoppers(spark, data_root):
-    scores, _ = models.purchase_propensity(jobs.click_log(spark, os.path.join(data_root, "sf0.1")))
-    held_out = scores.where(~F.col("is_train")).select("propensity", "purchased").collect()
-    assert held_out
-    assert all(0.0 <= r.propensity <= 1.0 for r in held_out)
-    pos = [r.propensity for r in held_out if r.purchased]
-    neg = [r.propensity for r in held_out if not r.purchased]
-    if pos and neg:
-        wins = sum((p > n) + 0.5 * (p == n) for p in pos[:400] for n in neg[:400])
-        auc = wins / (min(len(pos), 400) * min(len(neg), 400))
-        assert auc > 0.6
+def test_each_shopper_gets_the_best_unbought_items(spark):
+    # made-up ratings for the test: shopper 0 bought nearly everything
+    rows = [(0, i, 5.0, 1) for i in range(30)] + [(0, i, 1.0, 0) for i in range(30, 40)]
+    rows += [(u, (u * 7 + n) % 40, 1.0 + n, int(n < u % 4)) for u in range(1, 30) for n in range(6)]
+    ratings = spark.createDataFrame(rows, "uid int, iid int, strength double, bought int")
+    models.ensure_checkpoint_dir(spark)
+    model = ALS(userCol="uid", itemCol="iid", ratingCol="strength", implicitPrefs=True, rank=4, seed=1).fit(ratings)
+    bought = {u: {i for v, i, _, b in rows if v == u and b} for u in range(30)}
+    offered = {r.uid: r["count"] for r in models.offered_items(model, ratings, 3).groupBy("uid").count().collect()}
+    assert all(3 + len(bought[u]) <= n <= 3 + max(1, 2 * len(bought[u])) for u, n in offered.items() if u)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    got = {(r.uid, r["rank"]): r.score for r in models.best_unbought(model, ratings, 3).collect()}
+    want = {}
+    for u, f in users.items():
+        scores = sorted((float(f @ g) for i, g in items.items() if i not in bought[u]), reverse=True)
+        want |= {(u, n + 1): s for n, s in enumerate(scores[:3])}
+    assert got == pytest.approx(want, abs=1e-5)
+
+
+def test_features_ignore_what_happens_after_the_day(spark, data_root):
+    events = jobs.click_log(spark, os.path.join(data_root, "sf0.001"))
+    day = dt.date(2026, 6, 1)
+    known = ["userid", *models.PROPENSITY_FEATURES]
+    whole = models.shopper_snapshot(events, day).where("known").select(known)
+    cut = models.shopper_snapshot(events.where(F.col("logdate") <= "2026-06-01"), day).where("known").select(known)
+    assert whole.count() > 0
+    assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+
+
+def test_propensity_beats_chance_on_held_out_shoppers(spark, data_root):
+    events = jobs.click_log(spark, os.path.join(data_root, "sf0.1"))
+    as_of = dt.date(2026, 8, 1)
+    scores, model = models.purchase_propensity(events, as_of)
+    assert scores.where("propensity IS NULL OR propensity < 0 OR propensity > 1").count() == 0
+    assert scores.count() == events.select("userid").where("userid IS NOT NULL").distinct().count()
+    later = models.shopper_snapshot(events, as_of).where("known AND held_out").select("userid", "label")
+    rows = later.join(scores, "userid").select("label", "propensity").toPandas()
+    ranks, bought = rows["propensity"].rank(), rows["label"] == 1
+    auc = (ranks[bought].mean() - (bought.sum() + 1) / 2) / (~bought).sum()
+    assert auc > 0.55
