@@ -86,23 +86,25 @@ def read_report(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-# Most rows a derived lookup table may hold to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Most bytes a derived lookup table may hold to be broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Materialises a derived lookup table and broadcasts it when it is small.
 
     The table is checkpointed into the shared checkpoint folder (computed
-    once, lineage cut) and counted; up to ``max_rows`` rows it is marked
-    for broadcast, otherwise it is returned as is and joins against it
-    shuffle, with adaptive execution splitting any skewed key.
+    once, lineage cut) and measured: the length of each row as JSON, plus 16
+    bytes a row and column.  Up to ``max_bytes`` it is marked for broadcast,
+    otherwise it is returned as is and joins against it shuffle, with
+    adaptive execution splitting any skewed key.  The rows joined are the
+    same either way.
     """
     ensure_checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * (1 + len(df.columns))
+    size = saved.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
+    return F.broadcast(saved) if size <= max_bytes else saved
 
 
 def register_views(events: DataFrame, prefix: str = "") -> list[str]:

@@ -6,10 +6,12 @@ import math
 import os
 import unicodedata
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from clickpulse import jobs
+from clickpulse.operators import approx
 from tests.oracle import duck, rows_of_spark
 
 
@@ -131,3 +133,10 @@ def test_item_name_variants_match_python(spark, data_root, folder):
         if len(sp) >= 2
     )
     assert rows_of_spark(jobs.item_name_variants(spark, d)) == want
+
+
+def test_location_sample_is_the_same_with_and_without_broadcast(spark, data_root, monkeypatch):
+    events = jobs.click_log(spark, os.path.join(data_root, "sf0.01"))
+    usual = rows_of_spark(approx.stratified_location_sample(events, target=50))
+    monkeypatch.setattr(approx, "broadcast_if_small", partial(approx.broadcast_if_small, max_bytes=0))
+    assert rows_of_spark(approx.stratified_location_sample(events, target=50)) == usual
