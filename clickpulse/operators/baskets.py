@@ -4,10 +4,10 @@ A shopper's basket is the set of items they put in their cart or bought.
 Baskets are built from distinct (shopper, item) pairs, so a basket holds
 at most one entry per catalogue item however many clicks its shopper
 made.  Frequent item sets come from Spark's parallel FP-growth
-(``pyspark.ml.fpm.FPGrowth``), which never enumerates the pairs inside a
-basket as rows; rules are derived from the frequent sets with joins.  Item similarity sums per-shopper outer products of view
-vectors inside each task (a Gram matrix over the item catalogue) and adds
-the partial matrices up with one aggregate.
+(``pyspark.ml.fpm.FPGrowth``); rules are derived from the frequent sets
+with joins.  Item pairs and item similarity both sum products of two items'
+entries over shoppers (:func:`item_products`): each task adds up bounded
+pieces of its shoppers' products before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -29,19 +29,22 @@ from clickpulse.sources.tables import broadcast_if_small, ensure_checkpoint_dir
 BASKET_ACTIONS = ["addtocart", "purchase"]
 
 
-def baskets(events: DataFrame) -> DataFrame:
-    """One row per shopper with a non-empty basket: userid, items (distinct)."""
+def basket_entries(events: DataFrame) -> DataFrame:
+    """Each shopper's carted or bought items, one row per shopper and item."""
     return (
         events.where(
             F.col("userid").isNotNull() & F.col("url").isNotNull() & F.col("action").isin(BASKET_ACTIONS)
         )
         .select("userid", item_of("url").alias("item"))
         .distinct()
-        .groupBy("userid")
-        .agg(F.collect_list("item").alias("items"))
     )
 
 
+def baskets(events: DataFrame) -> DataFrame:
+    """One row per shopper with a non-empty basket: userid, items (distinct)."""
+    return basket_entries(events).groupBy("userid").agg(F.collect_list("item").alias("items"))
+
+
 def default_min_support(basket_count: int, share: float = 0.01) -> int:
     """The ceiling of ``share`` of all baskets (at least one)."""
     return max(1, math.ceil(share * basket_count - 1e-9))
@@ -54,13 +57,19 @@ def fit_fp_growth(events: DataFrame, min_support: int | None = None, min_confide
     rounds its product with the basket count up, so the fraction is set
     half a shopper below the wanted count.
     """
-    data = baskets(events).persist()
+    ensure_checkpoint_dir(events.sparkSession)
+    data = baskets(events).checkpoint(eager=True)
     count = data.count()
     if count == 0:
-        data.unpersist()
         return None, 0, min_support or 1
     support = min_support or default_min_support(count)
-    model = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / count, minConfidence=min_confidence).fit(data)
+    model = FPGrowth(
+        itemsCol="items",
+        minSupport=(support - 0.5) / count,
+        minConfidence=min_confidence,
+        # Few baskets can hold very many frequent sets, so mining does not follow the size of its input.
+        numPartitions=int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    ).fit(data)
     return model, count, support
 
 
@@ -80,10 +89,25 @@ def frequent_itemsets(events: DataFrame, min_support: int | None = None) -> Data
 
 
 def frequent_item_pairs(events: DataFrame, min_support: int | None = None) -> DataFrame:
-    """Unordered item pairs held by at least ``min_support`` baskets."""
-    sets = frequent_itemsets(events, min_support).where(F.col("size") == 2)
-    return sets.select(
-        F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "support"
+    """Unordered item pairs held by at least ``min_support`` baskets (default 1 %).
+
+    A pair is never more frequent than its rarer item, so only items that
+    reach the support themselves are paired.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    held = basket_entries(events).checkpoint(eager=True)
+    support = min_support or default_min_support(held.select("userid").distinct().count())
+    often = held.groupBy("item").count().where(F.col("count") >= support)
+    catalogue = broadcast_if_small(dense_ids(often, "item", "idx"))
+    entries = held.join(catalogue, "item").select("userid", "idx", F.lit(1.0).alias("n"))
+    pairs = item_products(entries).where((F.col("i") != F.col("j")) & (F.col("dot") >= support))
+    named = pairs.join(catalogue.withColumnsRenamed({"idx": "i", "item": "one"}), "i").join(
+        catalogue.withColumnsRenamed({"idx": "j", "item": "other"}), "j"
+    )
+    return named.select(
+        F.least("one", "other").alias("item_a"),
+        F.greatest("one", "other").alias("item_b"),
+        F.col("dot").cast("bigint").alias("support"),
     )
 
 
@@ -133,55 +157,88 @@ def item_association_rules(
     )
 
 
-def _gram_cells(dim: int, chunk: int = 4096):
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        users, user_pos = np.unique(rows["userid"].to_numpy(dtype=object), return_inverse=True)
-        gram = np.zeros((dim, dim))
-        idx = rows["idx"].to_numpy(dtype=np.int64)
-        val = rows["n"].to_numpy(dtype=np.float64)
-        for start in range(0, len(users), chunk):
-            sel = (user_pos >= start) & (user_pos < start + chunk)
-            block = np.zeros((min(chunk, len(users) - start), dim))
-            np.add.at(block, (user_pos[sel] - start, idx[sel]), val[sel])
-            gram += block.T @ block
-        i, j = np.nonzero(gram)
-        yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "dot": gram[i, j]})
+# Products a task holds at once while it adds them up.
+PRODUCTS_AT_ONCE = 2_000_000
+
+
+def _summed_products(rows: pd.DataFrame, at_once: int) -> Iterator[pd.DataFrame]:
+    """Sums n * n per item pair over whole shoppers' rows, sorted by shopper."""
+    shopper = pd.factorize(rows["userid"])[0]
+    idx, n = rows["idx"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
+    size = np.bincount(shopper)
+    partners, first = size[shopper], (np.cumsum(size) - size)[shopper]
+    ends = np.cumsum(partners)
+    start = 0
+    while start < len(rows):
+        done = ends[start] - partners[start]
+        stop = max(start + 1, int(np.searchsorted(ends, done + at_once, side="right")))
+        count = partners[start:stop]
+        left = np.repeat(np.arange(start, stop), count)
+        nth = np.arange(len(left)) - np.repeat(np.cumsum(count) - count, count)
+        right = np.repeat(first[start:stop], count) + nth
+        once = idx[left] <= idx[right]
+        left, right = left[once], right[once]
+        products = pd.DataFrame({"i": idx[left], "j": idx[right], "dot": n[left] * n[right]})
+        yield products.groupby(["i", "j"], as_index=False, sort=False)["dot"].sum()
+        start = stop
+
+
+def item_products(entries: DataFrame, at_once: int = PRODUCTS_AT_ONCE) -> DataFrame:
+    """For each two items, the sum over shoppers of the product of their entries.
+
+    ``entries`` holds (userid, idx, n), one row per shopper and item.  Returns
+    (i, j, dot) with i <= j for items that share a shopper.  A task reads its
+    shoppers in order and keeps one shopper's rows, one input batch and
+    ``at_once`` products at a time, so memory does not grow with the square
+    of the catalogue or with the number of shoppers.
+    """
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            last = batch["userid"].iloc[-1]
+            if waiting and waiting[-1]["userid"].iloc[-1] == last and batch["userid"].iloc[0] == last:
+                waiting.append(batch)
+                continue
+            rows = pd.concat([*waiting, batch], ignore_index=True)
+            open_shopper = (rows["userid"] == last).to_numpy()
+            yield from _summed_products(rows[~open_shopper], at_once)
+            waiting = [rows[open_shopper]]
+        if waiting:
+            yield from _summed_products(pd.concat(waiting, ignore_index=True), at_once)
 
-    return build
+    return (
+        entries.select("userid", "idx", "n")
+        .repartition("userid")
+        .sortWithinPartitions("userid")
+        .mapInPandas(products, "i int, j int, dot double")
+        .groupBy("i", "j")
+        .agg(F.sum("dot").alias("dot"))
+    )
 
 
 def item_similarity(events: DataFrame, k: int = 5) -> DataFrame:
     """For each item, the k other items most alike by who viewed them (cosine).
 
-    Items are vectors over shoppers of view counts.  Each task sums the
-    outer products of its shoppers' vectors; the partial matrices, one
-    catalogue-squared set of cells per task at most, are added with a
-    grouped sum.  Ranks break ties by the other item's name.
+    Items are vectors over shoppers of view counts.  Ranks break ties by the
+    other item's name.
     """
     views = (
         events.where((F.col("action") == "view") & F.col("userid").isNotNull() & F.col("url").isNotNull())
         .groupBy("userid", item_of("url").alias("item"))
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
+    ensure_checkpoint_dir(events.sparkSession)
+    views = views.checkpoint(eager=True)
     catalogue = broadcast_if_small(dense_ids(views, "item", "idx"))
-    dim = catalogue.count()
-    if dim == 0:
-        return events.sparkSession.createDataFrame([], "item string, rank int, other_item string, similarity double")
-    cells = (
-        views.join(catalogue, "item")
-        .repartition("userid")
-        .select("userid", "idx", "n")
-        .mapInPandas(_gram_cells(dim), "i int, j int, dot double")
-        .groupBy("i", "j")
-        .agg(F.sum("dot").alias("dot"))
-    )
+    cells = item_products(views.join(catalogue, "item")).checkpoint(eager=True)
     norms = cells.where(F.col("i") == F.col("j")).select(F.col("i").alias("k"), F.col("dot").alias("nn"))
+    both_ways = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
     pairs = (
         cells.where((F.col("i") != F.col("j")) & (F.col("dot") > 0))
+        .select("dot", F.inline(both_ways))
         .join(norms.withColumnsRenamed({"k": "i", "nn": "ni"}), "i")
         .join(norms.withColumnsRenamed({"k": "j", "nn": "nj"}), "j")
         .withColumn("similarity", F.col("dot") / F.sqrt(F.col("ni") * F.col("nj")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -138,3 +139,29 @@ def test_rules_on_made_up_baskets(spark):
 def test_item_similarity_matches_duckdb_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same(jobs.item_similarity(spark, d), duck(d), baskets.ITEM_SIMILARITY_SQL, digits=9)
+
+
+def test_item_products_in_small_pieces(spark):
+    # made-up entries for the test: one shopper holds every item
+    rows = [("all", i, 1.0 + i % 3) for i in range(50)] + [(f"u{u}", (u * i) % 50, 2.0) for u in range(1, 30) for i in (1, 2)]
+    rows = list({(u, i): (u, i, n) for u, i, n in rows}.values())
+    want = defaultdict(float)
+    for u, i, n in rows:
+        for v, j, m in rows:
+            if u == v and i <= j:
+                want[i, j] += n * m
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        entries = spark.createDataFrame(rows, "userid string, idx int, n double")
+        got = {(r.i, r.j): r.dot for r in baskets.item_products(entries, at_once=60).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == dict(want)
+
+
+def test_no_cached_data_remains(spark, data_root):
+    spark.catalog.clearCache()
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.frequent_item_pairs(spark, os.path.join(data_root, "odd")).count()
+    jobs.frequent_itemsets(spark, os.path.join(data_root, "odd")).count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
