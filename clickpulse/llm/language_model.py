@@ -89,13 +89,12 @@ class Model:
         """Classes of the subwords with an end after each text, and the new offsets."""
         return np.insert(self.classes[ids], offsets[1:], END), offsets + np.arange(len(offsets))
 
-    def word_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 chances of each text's words and of its end.
+    def word_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 chances of all words in order, and of each text's end.
 
-        Returns one number per word in order, one per text, and which texts
-        could not be told apart into words; their whole chance is in the second.
+        White space counts with the word after it, or with the end.
         """
-        ids, offsets, sums, piece_ends = subwords(self.tokenizer).located(texts)
+        ids, offsets, begins = subwords(self.tokenizer).located(texts)
         classes, places = self.with_ends(ids, offsets)
         inputs, following, source = windows(classes, places)
         chances = np.empty(len(classes))
@@ -104,14 +103,12 @@ class Model:
         last[places[1:] - 1] = True
         own, ends = chances[~last] + self.within[ids], chances[last]
         data, bytes_at = text.utf8(texts)
-        starts, _ = text.runs(~text.IS_SPACE[data], bytes_at)
-        word = np.searchsorted(starts, piece_ends - 1, side="right") - 1
-        out = np.bincount(np.repeat(np.maximum(word, 0), np.diff(sums)), own, minlength=len(starts))
-        words_at = np.searchsorted(starts, bytes_at)
-        pieces_at = np.searchsorted(piece_ends, bytes_at, side="right")
-        joined = (np.diff(pieces_at) <= 1) & (np.diff(words_at) != 1)
-        total = np.bincount(np.repeat(np.arange(len(texts)), np.diff(offsets)), own, minlength=len(texts))
-        return out, np.where(joined, ends + total, ends), joined
+        starts, stops = text.runs(~text.IS_SPACE[data], bytes_at)
+        text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        word = np.searchsorted(stops, begins, side="right")
+        closing = word >= np.searchsorted(starts, bytes_at[1:])[text_of]
+        ends += np.bincount(text_of[closing], own[closing], minlength=len(texts))
+        return np.bincount(word[~closing], own[~closing], minlength=len(starts)), ends
 
 
 def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> DataFrame:
@@ -155,10 +152,9 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
                 known = count > 0
                 base = np.log10((count + ADDED) / whole)
                 of = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-                own, ends, joined = model.word_scores(lower)
+                own, ends = model.word_scores(lower)
                 mixed = np.log10((1 - COUNTS_SHARE) * 10.0**own + COUNTS_SHARE * count / max(1, tokens) + 1e-300)
                 mixed = np.maximum(mixed, own + math.log10(1 - COUNTS_SHARE))
-                mixed[joined[of]] = 0
                 rare = np.flatnonzero(~known)
                 yield pa.record_batch(
                     {

@@ -76,6 +76,8 @@ class Subwords:
             if token not in special
         }
         self.tokens = {i: token for token, i in ranks.items()}
+        self.lengths = np.zeros(max(self.tokens, default=0) + 1, np.int64)
+        self.lengths[list(self.tokens)] = [len(token) for token in self.tokens.values()]
         self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.clear()
 
@@ -103,11 +105,18 @@ class Subwords:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offsets in them; null counts as empty."""
-        ids, offsets, _, _ = self.located(texts)
+        ids, offsets, _, _ = self.encoded(texts)
         return ids, offsets
 
-    def located(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """As :meth:`encode`, with each piece's offsets in the ids and the byte where it ends."""
+    def located(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`encode`, with the byte where each id's part of the texts begins."""
+        ids, offsets, sums, starts = self.encoded(texts)
+        lengths = self.lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return ids, offsets, ends[:-1] + np.repeat(starts - ends[sums[:-1]], np.diff(sums))
+
+    def encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`encode`, with each piece's offsets in the ids and the byte where it begins."""
         if self.used > KEPT_IDS:
             self.clear()
         data, offsets = text.utf8(texts)
@@ -125,4 +134,4 @@ class Subwords:
             first[missed], size[missed] = at[each], length[each]
         sums = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
         ids = self.ids[np.arange(sums[-1]) + np.repeat(first - sums[:-1], size)]
-        return ids, sums[np.searchsorted(starts, offsets)], sums, ends
+        return ids, sums[np.searchsorted(starts, offsets)], sums, starts
