@@ -30,6 +30,7 @@ from clickpulse.llm.subwords import subwords
 SAMPLE_TEXTS, SAMPLE_BYTES = 3_000, 6_000_000
 STEPS, BATCH = 400, 512
 # A word is sent to all tasks when it makes up at least one in so many words, so there are no more of them.
+# The counts of all other words are joined to the texts that hold them.
 COMMON = 1_000_000
 # Share of the corpus counts in a word's probability, and what the plain model adds to each count.
 COUNTS_SHARE, ADDED = 0.15, 0.1
@@ -156,6 +157,7 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
                 mixed = np.log10((1 - COUNTS_SHARE) * 10.0**own + COUNTS_SHARE * count / max(1, tokens) + 1e-300)
                 mixed = np.maximum(mixed, own + math.log10(1 - COUNTS_SHARE))
                 rare = np.flatnonzero(~known)
+                waiting = pa.StructArray.from_arrays([pa.array(found[rare].view(np.int64)), pa.array(own[rare])], ["word", "own"])
                 yield pa.record_batch(
                     {
                         "row": row + np.arange(part.num_rows),
@@ -163,10 +165,8 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
                         "n_tokens": np.diff(offsets) + 1,
                         "n_known": np.bincount(of, known, part.num_rows).astype(np.int64) + (texts > 0),
                         "base_score": np.bincount(of, np.where(known, base, 0), part.num_rows) + end_score,
-                        "score": np.bincount(of, mixed, part.num_rows) + ends,
-                        "rare": pa.ListArray.from_arrays(
-                            pa.array(np.searchsorted(rare, offsets).astype(np.int32)), found[rare].view(np.int64)
-                        ),
+                        "score": np.bincount(of, np.where(known, mixed, 0), part.num_rows) + ends,
+                        "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets).astype(np.int32)), waiting),
                     }
                 )
                 row += part.num_rows
@@ -174,13 +174,16 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
     scored = saved(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
             score,
-            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
+            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, own: double>>",
         )
     )
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left")
+    counted = F.coalesce("n", F.lit(0)) * (COUNTS_SHARE / max(1, tokens))
+    mixed = F.log10((1 - COUNTS_SHARE) * F.pow(F.lit(10.0), "own") + counted + 1e-300)
     rest = rare.groupBy("row").agg(
         F.count("n").alias("more"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / whole)).alias("rest"),
+        F.sum(F.greatest(mixed, F.col("own") + math.log10(1 - COUNTS_SHARE))).alias("mixed"),
     )
     return scored.join(rest, "row", "left").select(
         "doc_id",
@@ -188,5 +191,5 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("mixed", F.lit(0.0))).alias("score"),
     )
