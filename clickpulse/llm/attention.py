@@ -9,6 +9,8 @@ class of a text is scored once, with at least that much context if there is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from clickpulse.llm import text
@@ -22,6 +24,8 @@ WIDTH = 24
 NEVER = np.float32(-1e9)
 # Windows that are read at once; keeps their arrays within a CPU's cache.
 CACHED = 256
+# Windows per training step, at most.
+BATCH = 256
 
 
 def windows(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,6 +60,17 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def summed(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Adds up the rows (last axis) that share a place."""
+    places = places.ravel().astype(np.int16)
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    out = np.zeros((size, rows.shape[-1]), rows.dtype)
+    out[places[starts]] = np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], starts)
+    return out
+
+
 class Attention:
     """The model's weights, its training and its scores."""
 
@@ -135,25 +150,44 @@ class Attention:
         into[there] = back / len(target)
         for name in ("group", "group_base", "member", "member_base"):
             out[name] /= len(target)
-        np.add.at(out["last"], inputs[:, CONTEXT:], into)
-        np.add.at(out["value"], inputs, shares.transpose(0, 2, 1) @ into)
+        last, values = into, shares.transpose(0, 2, 1) @ into
         into = into @ value.transpose(0, 2, 1)
         into = shares * (into - (shares * into).sum(axis=-1, keepdims=True))
         out["place"] = into.sum(axis=0)
-        np.add.at(out["query"], inputs[:, CONTEXT:], into @ key)
-        np.add.at(out["key"], inputs, into.transpose(0, 2, 1) @ query)
+        rows = len(w["key"])
+        scored = summed(np.concatenate([last, into @ key], axis=-1), inputs[:, CONTEXT:], rows)
+        read = summed(np.concatenate([values, into.transpose(0, 2, 1) @ query], axis=-1), inputs, rows)
+        out["last"], out["query"] = scored[:, :WIDTH], scored[:, WIDTH:]
+        out["value"], out["key"] = read[:, :WIDTH], read[:, WIDTH:]
         return out
 
-    def train(self, inputs: np.ndarray, following: np.ndarray, steps: int, batch: int, rate: float = 0.01) -> None:
-        """Adam steps over batches of windows taken in a fixed shuffled order."""
+    def train(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
+        """Adam steps over all windows of each part, in a fixed shuffled order.
+
+        Returns how many following classes were learned from.
+        """
         first = {name: np.zeros_like(x) for name, x in self.weights.items()}
         second = {name: np.zeros_like(x) for name, x in self.weights.items()}
-        order = np.argsort(text.constants(len(inputs), seed=27))
-        for step in range(steps):
-            rows = np.take(order, np.arange(step * batch, (step + 1) * batch), mode="wrap")
-            pace = rate * min(1.0, (step + 1) / 20) * (1 - step / steps)
-            for name, slope in self.slopes(inputs[rows], following[rows]).items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope**2 - second[name])
-                fixed = first[name] / (1 - 0.9 ** (step + 1)), second[name] / (1 - 0.99 ** (step + 1))
-                self.weights[name] -= pace * fixed[0] / (np.sqrt(fixed[1]) + 1e-6)
+        step = seen = 0
+        for inputs, following in parts:
+            order = np.argsort(text.constants(len(inputs), seed=27))
+            for rows in np.array_split(order, -(-len(order) // BATCH)) if len(order) else ():
+                step += 1
+                pace = rate * min(1.0, step / 20)
+                for name, slope in self.slopes(inputs[rows], following[rows]).items():
+                    first[name] += 0.1 * (slope - first[name])
+                    second[name] += 0.01 * (slope**2 - second[name])
+                    fixed = first[name] / (1 - 0.9**step), second[name] / (1 - 0.99**step)
+                    self.weights[name] -= pace * fixed[0] / (np.sqrt(fixed[1]) + 1e-6)
+            seen += int(np.count_nonzero(following >= 0))
+        return seen
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([x.ravel() for x in self.weights.values()])
+
+    def put(self, flat: np.ndarray) -> None:
+        """Takes over weights laid out as by :meth:`flat`."""
+        cuts = np.cumsum([x.size for x in self.weights.values()])[:-1]
+        parts = np.split(flat.astype(np.float32), cuts)
+        self.weights = {name: part.reshape(x.shape) for (name, x), part in zip(self.weights.items(), parts, strict=True)}

@@ -1,8 +1,9 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
 The model joins two views of a word.  A small causal self-attention model of
-subwords, trained on a bounded sample of texts, gives every word a chance from
-what stands before it.  The counts of all words in the corpus give it a chance
+subwords, trained on all texts, gives every word a chance from what stands
+before it.  It learns in rounds: tasks train copies of it on their own texts,
+and the mean of the copies starts the next round.  The counts of all words in the corpus give it a chance
 of its own.  A word's probability is a fixed mixture of both.
 
 For comparison each text also gets the score of a plain word-count model.
@@ -12,7 +13,7 @@ Words are compared with A to Z in lower case.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from clickpulse.llm.attention import CLASSES, Attention, windows
 from clickpulse.llm.frames import saved
 from clickpulse.llm.subwords import subwords
 
-# Texts and bytes of text that the attention model is trained on, at most about.
-SAMPLE_TEXTS, SAMPLE_BYTES = 3_000, 6_000_000
-STEPS, BATCH = 400, 512
+# Rounds of training; every text is learned from in one of them at least, at a rate that falls from round to round.
+ROUNDS, RATE = 8, 0.01
+# Subwords to learn from at least; the texts of a small corpus are gone through several times.
+LEAST_LEARNED = 3_000_000
 # A word is sent to all tasks when it makes up at least one in so many words, so there are no more of them.
 # The counts of all other words are joined to the texts that hold them.
 COMMON = 1_000_000
@@ -68,13 +70,62 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def encoded(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """The subword ids of all texts in compressed parts, dealt over the rounds of training."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
+        for batch in batches:
+            for part in text.steps(batch, "text", text.STEP_BYTES // ROUNDS):
+                ids, offsets = subwords(tokenizer).encode(pc.ascii_lower(part.column("text")))
+                row = {"turn": turn % ROUNDS, "n": len(ids), "texts": part.num_rows}
+                row["ids"] = pa.compress(ids.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+                row["sizes"] = pa.compress(np.diff(offsets).astype(np.int64).tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_pylist([row])
+                turn += 1
+
+    return texts.select("text").mapInArrow(encode, "turn long, n long, texts long, ids binary, sizes binary")
+
+
+def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and offsets in each part of :func:`encoded`."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            n, texts, ids, sizes = (batch.column(c)[i].as_py() for c in ("n", "texts", "ids", "sizes"))
+            sizes = np.frombuffer(pa.decompress(sizes, 8 * texts, "zstd"), np.int64)
+            yield np.frombuffer(pa.decompress(ids, 4 * n, "zstd"), np.uint32), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def subword_counts(parts: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` subwords occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for ids, _ in decoded(batches):
+            sums += np.bincount(ids, minlength=size)
+        seen = np.flatnonzero(sums)
+        yield pa.record_batch({"id": seen, "n": sums[seen]})
+
+    found = parts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, np.int64)
+    out[found.column("id").to_numpy()] = found.column("n").to_numpy()
+    return out
+
+
+def averaged(copies: Iterable[dict]) -> tuple[int, np.ndarray]:
+    """The mean weights of copies of the model, each counted by what it has learned from."""
+    seen, total = 0, np.zeros(1)
+    for copy in copies:
+        seen += copy["seen"]
+        total = total + copy["seen"] * np.frombuffer(copy["weights"], np.float32).astype(np.float64)
+    return seen, total / max(1, seen)
+
+
 class Model:
     """The attention model with its subword classes."""
 
-    def __init__(self, tokenizer: str, texts: pa.Array) -> None:
+    def __init__(self, tokenizer: str, counts: np.ndarray) -> None:
         self.tokenizer = tokenizer
-        ids, offsets = subwords(tokenizer).encode(pc.ascii_lower(texts))
-        counts = np.bincount(ids, minlength=max(subwords(tokenizer).tokens) + 1)
         common = np.argsort(-counts, kind="stable")[: CLASSES - 2]
         self.classes = np.full(len(counts), RARE)
         self.classes[common] = np.arange(2, CLASSES)
@@ -82,9 +133,32 @@ class Model:
         # The chance of a subword within its class.
         self.within = np.where(self.classes == RARE, np.log10(np.maximum(rare, 0.5) / rare.sum()), 0).astype(np.float32)
         self.attention = Attention()
-        inputs, following, _ = windows(*self.with_ends(ids, offsets))
-        if len(inputs):
-            self.attention.train(inputs, following, STEPS, BATCH)
+
+    def learn(self, parts: DataFrame, subwords_there: int) -> None:
+        """Trains the attention model on all ``parts`` of :func:`encoded`, inside tasks."""
+        passes = math.ceil(LEAST_LEARNED / max(1, subwords_there))
+        repeats = math.ceil(passes / ROUNDS)
+        # Copies are first added up in so many tasks, so that few sums reach the driver.
+        adders = math.isqrt(parts.rdd.getNumPartitions()) + 1
+        for turn in range(ROUNDS if subwords_there else 0):
+            rate = RATE * (1 - turn / ROUNDS)
+
+            def train(batches: Iterator[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
+                own = Attention()
+                own.put(self.attention.flat())
+                read = (windows(*self.with_ends(*part))[:2] for part in decoded(batches))
+                seen = own.train((part for part in read for _ in range(repeats)), rate)
+                if seen:
+                    yield pa.RecordBatch.from_pylist([{"seen": seen, "weights": own.flat().tobytes()}])
+
+            def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                seen, mean = averaged(row for batch in batches for row in batch.to_pylist())
+                if seen:
+                    yield pa.RecordBatch.from_pylist([{"seen": seen, "weights": mean.astype(np.float32).tobytes()}])
+
+            now = parts.filter(F.pmod(F.lit(turn) - F.col("turn"), F.lit(ROUNDS)) < passes)
+            copies = now.mapInArrow(train, "seen long, weights binary").repartition(adders).mapInArrow(add, "seen long, weights binary")
+            self.attention.put(averaged(row.asDict() for row in copies.collect())[1])
 
     def with_ends(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes of the subwords with an end after each text, and the new offsets."""
@@ -126,11 +200,10 @@ def text_scores(documents: DataFrame, training: DataFrame, tokenizer: str) -> Da
     training = training.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     counts = saved(word_counts(training))
     texts = training.count()
-    share = min(1.0, SAMPLE_TEXTS / max(1, texts))
-    sample = training.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < math.ceil(share * 1_000_000)).toArrow()
-    sizes = np.cumsum(pc.binary_length(sample.column("text")).to_numpy())
-    sample = sample.slice(0, max(1, int(np.searchsorted(sizes, SAMPLE_BYTES)))).column("text").combine_chunks()
-    model = Model(tokenizer, sample)
+    parts = saved(encoded(training, tokenizer))
+    seen = subword_counts(parts, len(subwords(tokenizer).lengths))
+    model = Model(tokenizer, seen)
+    model.learn(parts, int(seen.sum()))
 
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = words + texts
