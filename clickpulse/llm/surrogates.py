@@ -46,7 +46,9 @@ NAMES = "|".join(POOL_OF)
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]*\w@\w[\w-]*(?:\.[\w-]*\w)+",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}",
-    "secret": r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)\b\s*[=:]\s*[\"']?)(?P<value>[^\s\"'#$%&*,;]{6,})",
+    # A quoted value ends at its closing quote, any other at white space.
+    "secret": r"(?i:(?<![^\W_])(?:password|passwd|pwd|token|secret|api[_-]?key)(?:[_-][^\W_]+)*[\"']?\s*[=:]+>?\s*)"
+    r"(?P<quote>[\"'](?=[^\s]))?(?P<value>(?(quote)(?:\\.|(?!(?P=quote)|\n\n)[\s\S])+(?=(?P=quote))|\S{6,}))",
     "hex": r"\b(?=[a-f]*\d)[0-9a-f]{32,64}\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -58,7 +60,7 @@ PATTERNS = {
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 # Words that call for a search of the whole text.
-CALLS = [*TITLES, *POOL_OF, "password", "passwd", "pwd", "token", "secret", "api"]
+CALLS = [*TITLES, *POOL_OF, "password", "passwd", "pwd", "token", "secret", "api", "apikey"]
 # Elsewhere only the surroundings of digits and at signs are searched, this many characters each way.
 REACH = 256
 SIGNS = re.compile(r"[0-9@]+")
