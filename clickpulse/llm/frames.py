@@ -55,14 +55,14 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def spread_join(rows: DataFrame, table: DataFrame, on: list[str], slices: int = 256) -> DataFrame:
+def spread_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left", slices: int = 256) -> DataFrame:
     """Adds the columns of ``table``, which has each key once, to all rows with that key.
 
     The rows of one key are dealt into slices, and the table's row is copied
     only to the slices that occur, so a key with a third of all rows is shared
-    by many tasks.  Rows without a partner get nulls.
+    by many tasks.  Rows without a partner get nulls, or go if ``how`` is inner.
     """
     others = [c for c in rows.columns if c not in on]
     dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*others), F.lit(slices)).cast("int"))
     copies = dealt.select(*on, "_slice").distinct().join(table, on)
-    return dealt.join(copies, [*on, "_slice"], "left").drop("_slice")
+    return dealt.join(copies, [*on, "_slice"], how).drop("_slice")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import fingerprints, language_model, mixing, near_texts, near_vectors, packing, quality, surrogates, toxicity, url_rules
+from clickpulse.llm import fingerprints, language_model, mixing, near_texts, near_vectors, packing, quality, repeats, surrogates, toxicity, url_rules
 from clickpulse.sources.tables import read_table
 
 # Host, path and verdict of the rules that page urls are judged by.
@@ -93,3 +93,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies, and how alike they are."""
     return fingerprints.edit_report(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without passages of 50 words that an earlier one has, as a digest of what is kept."""
+    kept = repeats.without_repeats(read_table(spark, data_dir, "documents"), words=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
