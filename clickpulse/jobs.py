@@ -17,8 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, approx, baskets, models, quality, rankings, reports, sessions
-from clickpulse.plans import archive, daily, generator, pipeline, runlog
+from clickpulse.operators import activity, approx, baskets, models, positions, quality, rankings, reports, sessions, trends
+from clickpulse.plans import archive, corrections, daily, generator, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table, table_glob
@@ -207,6 +207,15 @@ def raw_location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(F.coalesce("location", F.lit("")).alias("location"), "traffic_count")
 
 
+def correct_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location reports by landing day, published in the morning and corrected for late files."""
+    reports_by_day = corrections.LocationReports(spark, scratch_dir(spark, "location_reports"))
+    lines, deliveries = landing_lines(spark, data_dir), read_table(spark, data_dir, "landing_files")
+    reports_by_day.publish(lines, deliveries)
+    reports_by_day.correct(lines, deliveries)
+    return reports_by_day.read()
+
+
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed batch: lines, bad, repeated, odd-key and missing-field lines."""
     return landing.landing_counts(landing_lines(spark, data_dir))
@@ -366,6 +375,24 @@ def session_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_gap_sessions(click_log(spark, data_dir))
 
 
+def location_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or fewer events at a location than in the four weeks before."""
+    return trends.location_traffic_alerts(click_log(spark, data_dir))
+
+
+def days_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: buyers and the days from first view to purchase."""
+    return trends.days_to_purchase(click_log(spark, data_dir))
+
+
+def ranked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopper, item visit and weekday reports, published in order with positions."""
+    prefix, root = scratch_table("ranked"), scratch_dir(spark, "ranked")
+    return positions.ranked_reports(
+        click_log(spark, data_dir), lambda rows, report: publish(rows, f"{prefix}_{report}", f"{root}/{report}")
+    )
+
+
 # --- estimates and samples --------------------------------------------------
 
 
