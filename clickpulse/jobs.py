@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import activity, approx, baskets, models, positions, quality, rankings, reports, sessions, trends
-from clickpulse.plans import archive, corrections, daily, generator, pipeline, runlog
+from clickpulse.plans import archive, corrections, daily, erasure, generator, history, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table, table_glob
@@ -498,6 +498,23 @@ def archive_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_maintenance(spark, store, listing, AS_OF)
 
 
+def backfill_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six daily reports of every landing day, rebuilt from the landed lines."""
+    return history.backfill_report_history(landing_lines(spark, data_dir), scratch_dir(spark, "report_history"))
+
+
+def erase_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed shoppers erased from a click table and an archive of all landed lines."""
+    names = read_table(spark, data_dir, "word_lists").where("list_name = 'users'")
+    # A fixed vocabulary of a few names.
+    asked = names.select(F.regexp_replace("entry", r"^\s+|\s+$", "").alias("userid")).where("userid != ''").distinct()
+    store = _fresh_archive(spark)
+    archive.archive_batches(landing_lines(spark, data_dir), store)
+    clicks = f"{store.database}.clicks"
+    erasure.click_table_by_month(click_log(spark, data_dir), clicks)
+    return erasure.erase_shoppers(spark, [r.userid for r in asked.collect()], clicks, store)
+
+
 # --- generation -------------------------------------------------------------
 
 
