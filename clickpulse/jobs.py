@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, approx, baskets, models, positions, quality, rankings, reports, sessions, trends
+from clickpulse.operators import activity, approx, baskets, drift, models, periods, positions, quality, rankings, reports, sessions, trends
 from clickpulse.plans import archive, corrections, daily, erasure, generator, history, pipeline, runlog
 from clickpulse.sources import files, landing
 from clickpulse.streaming import ingest, merge
@@ -207,6 +207,11 @@ def raw_location_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(F.coalesce("location", F.lit("")).alias("location"), "traffic_count")
 
 
+def batch_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed batch: keys, their types, their lines, and what is new."""
+    return drift.batch_schema_drift(landing_lines(spark, data_dir))
+
+
 def correct_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location reports by landing day, published in the morning and corrected for late files."""
     reports_by_day = corrections.LocationReports(spark, scratch_dir(spark, "location_reports"))
@@ -393,6 +398,13 @@ def ranked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sql_period_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports of every month, asked for by SQL functions over spans of days."""
+    prefix = scratch_table("period") + "_"
+    periods.register_reports(click_log(spark, data_dir), scratch_dir(spark, "daily_counts"), prefix)
+    return periods.monthly_reports(spark, prefix)
+
+
 # --- estimates and samples --------------------------------------------------
 
 

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from clickpulse import jobs
-from clickpulse.operators import positions, trends
+from clickpulse.operators import drift, periods, positions, trends
 from clickpulse.plans import corrections
+from tests import brute
 from tests.oracle import assert_same, duck, rows_of_spark
 
 CASES = [
     (jobs.ranked_reports, positions.RANKED_REPORTS_SQL),
     (jobs.location_traffic_alerts, trends.LOCATION_TRAFFIC_ALERTS_SQL),
     (jobs.days_to_purchase, trends.DAYS_TO_PURCHASE_SQL),
+    (jobs.sql_period_reports, periods.SQL_PERIOD_REPORTS_SQL),
     (jobs.correct_late_reports, corrections.CORRECT_LATE_REPORTS_SQL),
 ]
 
@@ -84,3 +87,40 @@ def test_only_days_of_late_files_are_rewritten(spark, tmp_dir):
     assert reports.correct(lines, sent, since=at(24, 7)) == []
     reports.correct(lines, sent)
     assert rows_of_spark(reports.read()) == want
+
+
+def test_reports_answer_to_sql(spark, tmp_dir):
+    # Made-up events around the edges of a span.
+    rows = [("ann", "2026-03-04"), ("ann", "2026-03-05"), (None, "2026-04-01"), ("ann", "2026-04-02"), ("bo", "2026-02-30"), ("bo", None)]
+    events = spark.createDataFrame([(u, d, "view", "u?a", "E") for u, d in rows], "userid string, logdate string, action string, url string, location string")
+    periods.register_reports(events, f"{tmp_dir}/counts", "edge_")
+    answer = spark.sql("SELECT * FROM edge_active_users(DATE '2026-03-05', DATE '2026-04-01')")
+    assert answer.columns == ["userid", "count"] and rows_of_spark(answer) == {("ann", 1): 1, (None, 1): 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", None])
+def test_schema_drift_equals_plain_python(spark, data_root, folder):
+    # Made-up lines: types change, keys repeat, and labels do not sort by time.
+    made_up = [
+        (1, "02-08-2026_10", '{"a": 1, "A": "x", "b": {"a": []}}'),
+        (2, "02-08-2026_09", '{"a": 1.5e3, "a": "two", "b": null}'),
+        (3, "01-09-2026_00", ' {"a": true, "b": [1], "c": {}} '),
+        (4, "01-09-2026_00", "{}"),
+        (5, "01-09-2026_00", "[1]"),
+        (6, "01-09-2026_00", '{"a": 1} x'),
+    ]
+    lines = jobs.landing_lines(spark, os.path.join(data_root, folder)) if folder else spark.createDataFrame(made_up, "line_id long, batch string, line string")
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", tuple: "object"}
+    objects, found, first = Counter(), Counter(), {}
+    for row in lines.collect():
+        reason, pairs = brute.classify(row.line)
+        if reason in (None, "duplicate_key"):
+            objects[row.batch] += 1
+            found.update({(row.batch, k, kinds[type(v)]) for k, v in pairs})
+    def time(batch: str) -> dt.datetime:
+        return dt.datetime.strptime(batch, "%d-%m-%Y_%H")
+
+    for batch, *pair in found:
+        first[tuple(pair)] = min(time(batch), first.get(tuple(pair), dt.datetime.max))
+    want = Counter((b, k, t, n, objects[b], first[k, t] == time(b)) for (b, k, t), n in found.items())
+    assert rows_of_spark(drift.batch_schema_drift(lines)) == want
