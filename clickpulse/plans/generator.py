@@ -40,10 +40,10 @@ _FIELD = {
 
 
 def vocabularies(word_lists: DataFrame) -> dict[str, list[str]]:
-    """The four generator word lists, entries trimmed, in list order."""
+    """The four generator word lists, entries without white space around them, in list order."""
     rows = (
         word_lists.where(F.col("list_name").isin(VOCABULARIES))
-        .select("list_name", "pos", F.trim("entry").alias("entry"))
+        .select("list_name", "pos", F.regexp_replace("entry", r"^\s+|\s+$", "").alias("entry"))
         .orderBy("list_name", "pos")
         .collect()
     )

@@ -66,7 +66,7 @@ def step_sections(run_log: DataFrame) -> DataFrame:
     non_blank = F.col("text").rlike(r"\S")
     sections = lines.groupBy("runner", "run_id", "section").agg(
         F.max("header_step").alias("step"),
-        F.min("logged_at").alias("started_at"),
+        F.min_by("logged_at", "line_no").alias("started_at"),
         F.max_by("logged_at", "line_no").alias("ended_at"),
         F.max_by(
             F.regexp_replace("text", r"\s+$", ""), F.when(non_blank, F.col("line_no"))

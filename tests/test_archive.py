@@ -169,3 +169,9 @@ def test_only_expired_packed_days_are_deleted(spark):
         (dt.date(2026, 9, 1), True, 1, 0),
         (dt.date(2026, 9, 5), True, 1, 1),
     ]
+
+
+def test_vocabulary_entries_lose_white_space_of_any_kind(spark):
+    rows = [(name, i, f"\t a {i}\r\n") for name in generator.VOCABULARIES for i in (1, 2)]
+    words = generator.vocabularies(spark.createDataFrame(rows, "list_name string, pos int, entry string"))
+    assert all(entries == ["a 1", "a 2"] for entries in words.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -49,3 +50,12 @@ def test_resume_rules_on_made_up_runs(spark):
     )
     got = {tuple(r) for r in runlog.resume_failed_run(log).collect()}
     assert got == {("r1", 1, 2, "Error: boom"), ("r2", 2, 1, None), ("r3", 3, 5, "[+] step 5/11 report")}
+
+
+def test_a_step_starts_when_its_header_says(spark):
+    # Made-up log of a machine whose clock steps back within a step.
+    lines = [(0, "2026-09-01 01:00:10", "[+] step 1/11 generate"), (1, "2026-09-01 01:00:05", "working"), (2, "2026-09-01 01:00:20", "Completed!")]
+    rows = [("r", 1, n, dt.datetime.fromisoformat(at), text) for n, at, text in lines]
+    log = spark.createDataFrame(rows, "runner string, run_id long, line_no int, logged_at timestamp, text string")
+    found = runlog.run_step_durations(log).first()
+    assert found.started_at == dt.datetime(2026, 9, 1, 1, 0, 10) and found.seconds == 10 and found.ok
