@@ -35,8 +35,7 @@ ROUNDING = 1e-5
 def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Places of the usable vectors and those vectors scaled to length one.
 
-    Null and zero vectors and those with null or non-finite numbers are left
-    out, as are vectors of another size than the first usable one.
+    Null and zero vectors and those with null or non-finite numbers are left out.
     """
     rows = [np.array(v, dtype=float) if v else np.empty(0) for v in column.to_pylist()]
     good = [i for i, v in enumerate(rows) if len(v) and np.isfinite(v).all() and v.any()]
@@ -161,8 +160,8 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Links vectors whose cosine is at least ``cosine`` and groups them by their links.
 
     ``embeddings`` needs vec_id and embedding.  Vectors that are null, empty or
-    zero, or hold null or non-finite numbers, link with nothing; all others
-    must have one size.
+    zero, or hold null or non-finite numbers, link with nothing.  Neither do
+    vectors of another size than most have (the smaller size on a tie).
 
     Returns one row per vector: vec_id, n_links (other vectors linked to it
     directly), component_id (the least vec_id reachable by links, itself
@@ -177,7 +176,10 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
             ids = batch.column("vec_id").take(pa.array(rows))
             yield pa.record_batch({"vec_id": ids, "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
 
-    units = embeddings.dropna(subset=["vec_id"]).mapInArrow(scale, "vec_id long, vector binary")
+    size = F.size("embedding")
+    usual = embeddings.filter(size > 0).groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    usable = embeddings.dropna(subset=["vec_id"]).filter(size == (usual.size if usual else 0))
+    units = usable.mapInArrow(scale, "vec_id long, vector binary")
     units = saved(units.withColumn("digest", F.md5("vector")))
     single = units.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     single = saved(single)

@@ -10,7 +10,7 @@ space, where this does not hold, is one piece.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,23 +62,24 @@ class Subwords:
     """Encodes texts into ids.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer whose ids
-    follow the order of its merges.  Strings of special tokens in a text are
-    ordinary text.
+    follow the order of its merges.  Strings of special tokens in a text get the
+    ids of these tokens.
     """
 
     def __init__(self, definition: str) -> None:
         tokenizer = json.loads(definition)
-        special = {t["content"] for t in tokenizer["added_tokens"] if t["special"]}
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         letters = byte_letters()
         ranks = {
             bytes(letters[c] for c in token): i
             for token, i in tokenizer["model"]["vocab"].items()
             if token not in special
         }
-        self.tokens = {i: token for token, i in ranks.items()}
+        self.tokens = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in special.items()}
         self.lengths = np.zeros(max(self.tokens, default=0) + 1, np.int64)
         self.lengths[list(self.tokens)] = [len(token) for token in self.tokens.values()]
-        self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = [token.encode() for token in special]
         self.clear()
 
     def clear(self) -> None:
@@ -92,7 +93,10 @@ class Subwords:
     def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encodes pieces and returns where their ids lie among the kept ones."""
         spans = zip(starts.tolist(), ends.tolist(), strict=True)
-        encode, raw = self.coder.encode_ordinary, data.tobytes()
+        raw = data.tobytes()
+        encode = self.coder.encode_ordinary
+        if any(token in raw for token in self.special):
+            encode = partial(self.coder.encode, allowed_special="all")
         found = [encode(raw[a:b].decode("utf-8", "replace")) for a, b in spans]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         fresh = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))

@@ -14,7 +14,7 @@ def test_vector_links_equal_brute_force(spark):
     centres = draw.normal(size=(12, 8))
     vectors = [(centres[i % 12] + draw.normal(size=8) * 0.35).tolist() for i in range(300)]
     vectors += [vectors[0], [2 * x for x in vectors[1]]]
-    odd = [None, [], [0.0] * 8, [NAN] + [1.0] * 7, [None] + [1.0] * 7]
+    odd = [None, [], [0.0] * 8, [NAN] + [1.0] * 7, [None] + [1.0] * 7, [1.0] * 9, [2.0] * 9, [1.0]]
     rows = [(i, v, "x") for i, v in enumerate([*vectors, *odd])]
     got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, gap string"))
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
