@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm import text
-from clickpulse.llm.frames import saved, spread_join
+from clickpulse.llm.frames import spread_join, stored
 
 SEED = 16
 
@@ -130,18 +130,18 @@ def repeated_spans(documents: DataFrame, words: int = 50) -> DataFrame:
     to not included.  Spans of a document may overlap.
     """
     documents = _keyed(documents.filter("doc_id is not null"))
-    reaches = saved(_reaches(documents, words))
+    reaches = stored(_reaches(documents, words))
     shared = (
         reaches.groupBy("seed")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("reach") < F.max("reach")).alias("varied"))
         .filter("low < high")
         .select("seed", "varied")
     )
-    shared = saved(spread_join(reaches, shared, ["seed"], "inner"))
+    shared = stored(spread_join(reaches, shared, ["seed"], "inner"))
     first = shared.groupBy("seed", "reach").agg(F.min("doc_id").alias("first"))
-    shared = saved(spread_join(shared, first, ["seed", "reach"], "inner"))
+    shared = stored(spread_join(shared, first, ["seed", "reach"], "inner"))
     whole = shared.filter("doc_id > first").select("doc_id", "code", F.col("at").alias("from"), (F.col("at") + F.col("windows") - 1 + words).alias("to"))
-    windows = saved(_windows(documents, shared.filter("doc_id = first and varied"), words))
+    windows = stored(_windows(documents, shared.filter("doc_id = first and varied"), words))
     first = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     single = (
         spread_join(windows, first.drop("last"), ["seed", "window"], "inner")
