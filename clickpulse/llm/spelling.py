@@ -180,7 +180,7 @@ def spelling_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
     Returns word, form, root (the word itself if it has no form), n, n_near
     and form_n.
     """
-    near = saved(near_words(words).withColumn("form_id", F.expr(f"if(best.n >= {ratio} * n, best.id, null)")))
+    near = saved(near_words(saved(words)).withColumn("form_id", F.expr(f"if(best.n >= {ratio} * n, best.id, null)")))
     roots = saved(near.filter("form_id is not null").select("id", F.col("form_id").alias("root_id")))
     while True:
         higher = roots.select(F.col("id").alias("root_id"), F.col("root_id").alias("higher"))
