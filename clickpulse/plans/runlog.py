@@ -138,7 +138,7 @@ WITH lines AS (
            OVER (PARTITION BY run_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS section
   FROM run_log),
 sec AS (
-  SELECT runner, run_id, section, max(hstep) AS step, min(logged_at) AS started_at,
+  SELECT runner, run_id, section, max(hstep) AS step, arg_min(logged_at, line_no) AS started_at,
          arg_max(logged_at, line_no) AS ended_at,
          arg_max(regexp_replace(text, '\s+$', ''), line_no) FILTER (WHERE regexp_matches(text, '\S')) AS last_line
   FROM lines WHERE section > 0 GROUP BY runner, run_id, section)
