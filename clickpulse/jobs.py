@@ -17,10 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, approx, baskets, drift, models, periods, positions, quality, rankings, reports, sessions, trends
+from clickpulse.operators import activity, approx, baskets, drift, models, paths, periods, positions, quality, rankings, reports, sessions, trends
 from clickpulse.plans import archive, corrections, daily, erasure, generator, history, pipeline, runlog
 from clickpulse.sources import files, landing
-from clickpulse.streaming import ingest, merge
+from clickpulse.streaming import carts, ingest, merge
 from clickpulse.sources.tables import publish, read_table, scratch_dir, scratch_table, table_glob
 
 
@@ -603,6 +603,21 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.read_user_last_seen(spark, store)
 
 
+def idle_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers who left goods in their cart for a day, from the stream of timed clicks."""
+    reminders = carts.CartReminders(spark, scratch_dir(spark, "cart_reminders"))
+    reminders.follow(carts.click_stream(spark, table_glob(data_dir, "timed_clicks"), base_path=data_dir))
+    return reminders.reminders()
+
+
+# --- paths --------------------------------------------------------------------
+
+
+def item_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shoppers go from each viewed item within a session."""
+    return paths.item_view_paths(read_table(spark, data_dir, "timed_clicks"))
+
+
 # --- baskets ----------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["click_log", "landing_lines", "landing_files", "archive_listing", "run_log", "word_lists"]
+TABLES = ["click_log", "landing_lines", "landing_files", "archive_listing", "run_log", "word_lists", "timed_clicks"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
