@@ -37,6 +37,25 @@ KEY_TO_COLUMN = {k: k.lower() for k in GENERATOR_KEYS}
 
 REASONS = ["blank", "not_json", "not_object", "duplicate_key"]
 
+# How deep a value may be nested for its own text to be kept; deeper ones are
+# written anew by Spark, which drops blanks and shortens numbers.
+TEXT_DEPTH = 32
+
+# No quantifier here gives anything back, so long lines need no deep stack.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _nested(depth: int) -> str:
+    inner = f"|{_nested(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
+
+
+# A key of the outermost object with its value; the value is the only group.
+_MEMBER = rf'{_STRING}\s*+:\s*+({_STRING}|{_nested(TEXT_DEPTH)}|[^\s",\[\]{{}}]++)'
+
+# Found in every line with a value that Spark's JSON reader writes anew.
+_REWRITTEN = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -100,6 +119,8 @@ def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     valid JSON with nothing after it.  ``json_object_keys`` lists the
     top-level keys of an object, exact duplicates included, and is null for
     anything else.  ``from_json`` with strict options yields the values.
+    Where it would write a number or a nested value anew, the text is taken
+    from the line instead.
     """
     text = F.col(line)
     read = _once(
@@ -107,10 +128,16 @@ def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
         _values=value_count(text),
         _keys=F.json_object_keys(text),
         raw=F.from_json(text, "map<string,string>", _STRICT_JSON),
+        _texts=F.when(text.rlike(_REWRITTEN), F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(1))),
     )
     judged = _once(read, reason=_reason(text, F.col("_values"), F.col("_keys"), F.col("raw")))
-    fields = F.when(F.col("reason").isNull(), F.transform_keys("raw", lambda k, _v: F.lower(k)))
-    return judged.withColumn("fields", fields).drop("_values", "_keys")
+    loadable = F.col("reason").isNull()
+    own_text = F.zip_with("_keys", "_texts", lambda k, v: F.when(v.rlike('^["n]'), F.col("raw")[k]).otherwise(v))
+    fields = F.when(
+        loadable & (F.size("_texts") == F.size("_keys")),
+        F.map_from_arrays(F.transform("_keys", lambda k: F.lower(k)), own_text),
+    ).when(loadable, F.transform_keys("raw", lambda k, _v: F.lower(k)))
+    return judged.withColumn("fields", fields).drop("_values", "_keys", "_texts")
 
 
 def field(name: str, fields: str | Column = "fields") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
@@ -223,3 +224,21 @@ def test_tolerant_scan_on_made_up_lines(spark):
     lines = spark.createDataFrame(rows, landing.LANDING_SCHEMA)
     got = sorted((r.line_id, r.value) for r in landing.tolerant_field_scan(lines).collect())
     assert got == [(1, "North"), (7, ""), (10, "A&B"), (13, "Café")]
+
+
+def test_numbers_and_nested_values_keep_their_text(spark):
+    # Made-up values, with signs inside strings that look like structure.
+    texts = ["1.10", "1e3", "-0", "-0.50E+2", "12345678901234567890123", "true", "5", '{ "a" : [ 1.0, "}\\"]" ] }', "[ ]", "[" * 30 + " 2.0 " + "]" * 30]
+    strings = ["1.10", '": 1.5', "a\\b", "null", "", "7:00.5"]
+    line = '{{"Action" : {} ,"url":{},"location":null, "userID": "é \\u0041"}}'
+    lines = [(i, "b", line.format(text, json.dumps(strings[i % len(strings)]))) for i, text in enumerate(texts)]
+    got = landing.loadable_events(spark.createDataFrame(lines, landing.LANDING_SCHEMA), keep=("line_id",)).collect()
+    assert {r.line_id: (r.action, r.url, r.location, r.userid) for r in got} == {
+        i: (text, strings[i % len(strings)], None, "é A") for i, text in enumerate(texts)
+    }
+
+
+def test_very_long_values_are_read(spark):
+    text = "[" + ", ".join(['"x\\n y"', "1.50"] * 100_000) + "]"
+    frame = spark.createDataFrame([(1, "b", f'{{"url": {text}}}')], landing.LANDING_SCHEMA)
+    assert landing.loadable_events(frame).first().url == text
