@@ -30,10 +30,18 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, f"{root.rstrip('/')}/ledger", LEDGER_SCHEMA)
 
 
-def _current(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
-    """The rows of one part of the store in each label's current version."""
+def _current(spark: SparkSession, root: str, part: str, schema: str, labels: list[str] | None = None) -> DataFrame:
+    """The rows of one part of the store in each label's current version.
+
+    With ``labels``, only the versions that hold these labels are read.
+    """
     latest = _ledger(spark, root).groupBy("batch").agg(F.max("version").alias("version"))
     rows = _read_or_empty(spark, f"{root.rstrip('/')}/{part}", f"{schema}, version bigint")
+    if labels is not None:
+        latest = latest.where(F.col("batch").isin(labels))
+        # At most one version per label.
+        versions = [r.version for r in latest.select("version").distinct().collect()]
+        rows = rows.where(F.col("version").isin(versions) & F.col("batch").isin(labels))
     return rows.join(latest, ["batch", "version"]).drop("version")
 
 
@@ -46,17 +54,17 @@ def _merge(
     folded: Callable[[DataFrame, list[str]], DataFrame],
 ) -> None:
     """Merges the lines whose ids are not in the store yet."""
-    merged = _current(spark, root, "lines", LINES_SCHEMA)
+    arrived = [r.batch for r in lines.select("batch").distinct().collect()]
+    merged = _current(spark, root, "lines", LINES_SCHEMA, arrived)
     fresh = lines.dropDuplicates(["batch", "line_id"]).join(merged, ["batch", "line_id"], "left_anti")
     labels = [r.batch for r in fresh.select("batch").distinct().collect()]
     if not labels:
         return
     version = (_ledger(spark, root).agg(F.max("version")).first()[0] or 0) + 1
-    touched = F.col("batch").isin(labels)
-    before = _current(spark, root, "partials", schema).where(touched)
+    before = _current(spark, root, "partials", schema, labels)
     parts = {
         "partials": folded(before.unionByName(partial(fresh)), ["batch"]),
-        "lines": merged.where(touched).unionByName(fresh.select("batch", "line_id")),
+        "lines": merged.where(F.col("batch").isin(labels)).unionByName(fresh.select("batch", "line_id")),
     }
     for part, rows in parts.items():
         rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{part}/version={version}")
