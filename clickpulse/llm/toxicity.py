@@ -17,17 +17,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm import text
-from clickpulse.llm.frames import saved
+from clickpulse.llm.frames import saved, stored
+from clickpulse.sources.tables import broadcast_if_small
 
-# Most labelled documents that the models are fitted on, about.
-MAX_LABELLED = 20_000
 # A word or beginning must occur in so many toxic texts, and so much more often there, to be a feature.
 LEAST_TOXIC, LEAST_ODDS, MAX_FEATURES = 5, 4.0, 20_000
 BEGINNINGS = (4, 5, 6)
+# How strongly the squares of the weights are held down, against the loss summed over all texts.
+RIDGE = 0.02
 
 # Letters that a sign may stand for.
 LOOKS = dict(pair.split("=") for pair in "0=o 1=il 3=e 4=a 5=s 7=t 8=b 9=g @=a $=s !=il |=il +=t €=e".split())
@@ -239,43 +242,25 @@ def fitted_weights(labelled: DataFrame, chances: np.ndarray) -> tuple[np.ndarray
                     lists[i].add(p)
                 yield pa.record_batch({"toxic": part.column("toxic"), "places": pa.array([sorted(x) for x in lists], pa.list_(pa.int32()))})
 
-    table = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(known, "toxic int, places array<int>").toArrow()
-    places = table.column("places").combine_chunks()
-    target = table.column("toxic").to_numpy().astype(float)
-    row = np.repeat(np.arange(len(target)), pc.list_value_length(places).to_numpy(zero_copy_only=False))
-    weights, base = logistic(row, places.flatten().to_numpy(), target, len(names))
-    return names, weights, base
-
-
-def logistic(row: np.ndarray, place: np.ndarray, target: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Weights of a ridge logistic model over present features, by gradient steps scaled per weight."""
-    weights, base = np.zeros(size), math.log((target.sum() + 1) / (len(target) - target.sum() + 1))
-    squares, base_square = np.full(size, 1e-3), 1e-3
-    for _ in range(400):
-        total = base + np.bincount(row, weights[place], minlength=len(target))
-        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - target
-        slope = np.bincount(place, error[row], minlength=size) + 0.02 * weights
-        squares += slope**2
-        base_square += error.sum() ** 2
-        weights -= 0.5 * slope / np.sqrt(squares)
-        base -= 0.5 * error.sum() / math.sqrt(base_square)
-    return weights, base
+    present_at = F.udf(lambda places: Vectors.sparse(len(names), places, [1.0] * len(places)), VectorUDT())
+    rows = saved(labelled.select("text", F.col("toxic").cast("int")).mapInArrow(known, "toxic int, places array<int>"))
+    model = LogisticRegression(
+        featuresCol="present", labelCol="toxic", regParam=RIDGE / (toxic + clean), standardization=False, maxIter=100
+    ).fit(rows.select("toxic", present_at("places").alias("present")))
+    return names, model.coefficients.toArray(), model.intercept
 
 
 def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores every text from 0 to 1; 0.5 and more means toxic.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and toxic (1 or 0).
-    The models are fitted on the labelled texts, on about ``MAX_LABELLED`` of
-    them by a hash of the id if there are more.  Only texts are used to score.
+    The models are fitted on all labelled texts.  Only texts are used to score.
 
     Returns one row per document: doc_id and score.  Null and empty texts get
     the score of a text without any known feature.
     """
     labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    share = min(1.0, MAX_LABELLED / max(1, labels.count()))
-    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = saved(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(F.xxhash64("doc_id")))
+    labelled = stored(documents.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").select("text", "toxic"))
     chances = letter_chances(labelled)
     names, weights, base = fitted_weights(labelled, chances)
 

@@ -156,6 +156,18 @@ def test_held_out_quality_and_toxicity(spark, data_root):
     assert right > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words stand for insults; each occurs in five texts only, among very many clean ones.
+    insults = [f"{a}{b}" for a in ("zor", "kug", "vax", "wij", "fyp") for b in ("abal", "ekel", "imil", "oton", "usus", "ydyr")]
+    texts = [f"{word} {WORDS[i]}" for word in insults for i in range(5)]
+    rows = [(i, t, 1) for i, t in enumerate(texts)] + [(i, f"{WORDS[i % 42]} {WORDS[i % 41]}", 0) for i in range(len(texts), 60_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(-i, word) for i, word in enumerate([*insults, *WORDS], 1)], "doc_id long, text string")
+    scores = toxicity.toxicity(labelled.select("doc_id", "text").union(asked), labelled.select("doc_id", "toxic"))
+    found = {-r.doc_id for r in scores.filter("doc_id < 0 and score >= 0.5").collect()}
+    assert found == set(range(1, len(insults) + 1))
+
+
 def test_disguised_words_are_restored(documents):
     decoder = toxicity.Decoder(toxicity.letter_chances(documents))
     for disguised, plain in {"k0r4n": "koran", "b.a.r.a.n": "baran", "b a r a n": "baran", "liiiidel": "lidel", "7ivek": "tivek"}.items():
