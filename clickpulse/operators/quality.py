@@ -1,16 +1,20 @@
 """Data-quality jobs over the loaded click events.
 
 Every job reads the events once.  Column profiles and copy counts group on
-the values themselves, so repeated values are pre-summed inside each task
-before the shuffle; rule counts are a single global aggregate.
+the values themselves.  Most of these occur once, so a task does not collect
+them before the shuffle: it only sums up equal ones among a few thousand rows
+at a time, which keeps very common values from piling up in one task.  Rule
+counts are a single global aggregate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,6 +23,20 @@ from clickpulse.functions.columns import CART_ACTIONS, EVENT_COLUMNS, item_of, p
 from clickpulse.functions.sql import day_sql
 
 
+def _row_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct row with its number, for some rows at a time."""
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([([], "count_all")])
+        yield from counted.rename_columns([*batch.schema.names, "n"]).to_batches()
+
+
+def _copies(events: DataFrame) -> DataFrame:
+    """Each distinct event row with its number of ``copies`` (null matches null)."""
+    columns = ", ".join(f"{c} string" for c in EVENT_COLUMNS)
+    rows = events.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS]).mapInArrow(_row_counts, f"{columns}, n long")
+    return rows.repartition(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.sum("n").alias("copies"))
+
+
 def column_profile(events: DataFrame) -> DataFrame:
     """Per column: nulls, blanks, distinct non-null values and longest value.
 
@@ -108,11 +126,7 @@ UNPIVOT (rows FOR rule IN (null_userid, unknown_action, bad_logdate, logdate_mis
 
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Each distinct event row that occurs at least twice, with its copies."""
-    return (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return _copies(events).where(F.col("copies") >= 2)
 
 
 DUPLICATE_EVENTS_SQL = """

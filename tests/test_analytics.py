@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse import jobs
+from clickpulse.functions.columns import EVENT_COLUMNS
 from clickpulse.operators import activity, quality, sessions
 from tests.oracle import assert_same, duck
 
@@ -92,3 +94,10 @@ def test_sessions_ignore_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == want
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_events])
+def test_rare_values_are_not_collected_before_the_shuffle(spark, job):
+    events = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in EVENT_COLUMNS])
+    plan = job(events)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
