@@ -137,7 +137,7 @@ FROM click_log GROUP BY ALL HAVING count(*) >= 2
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """The events with exact repeated rows collapsed (null matches null)."""
-    return events.select(*EVENT_COLUMNS).dropDuplicates()
+    return _copies(events).select(*EVENT_COLUMNS)
 
 
 DEDUP_CLICK_LOG_SQL = """
