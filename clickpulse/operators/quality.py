@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,6 +24,14 @@ from clickpulse.functions.columns import CART_ACTIONS, EVENT_COLUMNS, item_of, p
 from clickpulse.functions.sql import day_sql
 
 
+def _value_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each column's values with their number, for some rows at a time."""
+    for batch in batches:
+        for name in batch.schema.names:
+            values, counts = pc.value_counts(batch.column(name)).flatten()
+            yield pa.record_batch({"column_name": pa.repeat(name, len(values)), "value": values, "n": counts})
+
+
 def _row_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct row with its number, for some rows at a time."""
     for batch in batches:
@@ -40,17 +49,13 @@ def _copies(events: DataFrame) -> DataFrame:
 def column_profile(events: DataFrame) -> DataFrame:
     """Per column: nulls, blanks, distinct non-null values and longest value.
 
-    The eight columns are unpivoted into (column_name, value) pairs and
-    grouped on both, so each distinct value is counted once per column; a
-    second, small aggregate sums the groups per column.
+    The eight columns are turned into (column_name, value) pairs and grouped
+    on both, so each distinct value is counted once per column; a second,
+    small aggregate sums the groups per column.
     """
-    pairs = events.select(
-        F.stack(
-            F.lit(len(EVENT_COLUMNS)),
-            *[x for c in EVENT_COLUMNS for x in (F.lit(c), F.col(c).cast("string"))],
-        ).alias("column_name", "value")
-    )
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = events.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS])
+    pairs = values.mapInArrow(_value_counts, "column_name string, value string, n long")
+    per_value = pairs.repartition("column_name", "value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
     profile = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("value").rlike(r"^\s*$"), F.col("n"))), F.lit(0)).alias("blanks"),

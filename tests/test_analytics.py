@@ -96,7 +96,7 @@ def test_sessions_ignore_the_session_time_zone(spark, data_root):
     assert got == want
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_events, quality.dedup_events])
+@pytest.mark.parametrize("job", [quality.duplicate_events, quality.dedup_events, quality.column_profile])
 def test_rare_values_are_not_collected_before_the_shuffle(spark, job):
     events = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in EVENT_COLUMNS])
     plan = job(events)._jdf.queryExecution().executedPlan().toString()
