@@ -42,8 +42,10 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-# Most files that one micro-batch writes into one partition folder.
+# Most files that a small micro-batch writes into one partition folder, and rows that a file
+# holds, about, once there are more than these files can take.
 FILES_PER_PARTITION = 8
+ROWS_PER_FILE = 200_000
 
 
 def _overwrite_partitions(
@@ -51,13 +53,15 @@ def _overwrite_partitions(
 ) -> None:
     """Replaces the partitions that ``df`` has rows for, with at most ``files`` files each.
 
-    Rows are shuffled by partition and by a hash of their other columns, so
-    tasks do not each write into every partition and a busy one is shared.
+    More than ``files`` times ``ROWS_PER_FILE`` rows get more files.  Rows are
+    dealt into equal ranges by partition and a hash of their other columns, so
+    no task writes into every partition and a busy one is shared by as many
+    tasks as it needs.
     """
     others = [c for c in df.columns if c not in partition_by]
-    share = F.pmod(F.xxhash64(*others), F.lit(files))
+    tasks = max(files, -(-df.count() // ROWS_PER_FILE))
     (
-        df.repartition(*partition_by, share)
+        df.repartitionByRange(tasks, *partition_by, F.xxhash64(*others))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -65,6 +69,19 @@ def _overwrite_partitions(
     )
 
 
+def parsed_batch(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """A micro-batch parsed for several readers: ``keep``, reason, line and the event columns.
+
+    Only unloadable lines keep their text.  A large micro-batch is dealt into
+    pieces of about ``ROWS_PER_FILE`` lines, so that none is too large to hold.
+    """
+    pieces = -(-lines.count() // ROWS_PER_FILE)
+    if pieces > lines.rdd.getNumPartitions():
+        lines = lines.repartition(pieces)
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return with_parsed(lines).select(*keep, "reason", text, *event_columns())
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -87,10 +104,10 @@ def ingest_landing(
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        parsed = with_parsed(batch).withColumn("ingest_epoch", F.lit(epoch_id).cast("bigint")).persist()
+        parsed = parsed_batch(batch, ["line_id", "batch"]).withColumn("ingest_epoch", F.lit(epoch_id).cast("bigint")).persist()
         try:
             rows = parsed.where(F.col("reason").isNull()).select(
-                "line_id", "batch", *event_columns(), "ingest_epoch"
+                "line_id", "batch", *EVENT_COLUMNS, "ingest_epoch"
             )
             _overwrite_partitions(rows, table_path, ["location", "ingest_epoch"])
             bad = parsed.where(F.col("reason").isNotNull()).select(

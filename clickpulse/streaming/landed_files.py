@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
-from clickpulse.functions.landing import event_columns, with_parsed
 from clickpulse.plans.archive import landing_day
-from clickpulse.streaming.ingest import _overwrite_partitions, _read_or_empty, run_until_caught_up
+from clickpulse.streaming.ingest import _overwrite_partitions, _read_or_empty, parsed_batch, run_until_caught_up
 
 DELIVERY = "delivery bigint, arrived_at timestamp, file_name string"
 LEDGER = f"{DELIVERY}, lines bigint, loaded bigint, quarantined bigint, landing_day date, epoch bigint"
@@ -61,7 +60,7 @@ class FileLoad:
 
     def _write_epoch(self, batch: DataFrame, epoch: int) -> None:
         delivery = ["delivery", "arrived_at", "file_name"]
-        parsed = with_parsed(batch).persist()
+        parsed = parsed_batch(batch, delivery).persist()
         try:
             bad = F.col("reason").isNotNull()
             read = (
@@ -75,7 +74,7 @@ class FileLoad:
             known = self._table("ledger", LEDGER).where(_among("landing_day", days) & (F.col("epoch") < epoch))
             counted = _earliest(known.select(*delivery).union(read.select(*delivery)))
             rows = parsed.join(counted, ["file_name", "delivery"], "left_semi")
-            self._write(epoch, rows.where(~bad).select(*delivery, *event_columns()), "clicks", [])
+            self._write(epoch, rows.where(~bad).select(*delivery, *EVENT_COLUMNS), "clicks", [])
             self._write(epoch, rows.where(bad).select(*delivery, "reason", "line"), "quarantine", [])
             self._write(epoch, read, "ledger", ["landing_day"])
             read.unpersist()

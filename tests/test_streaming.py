@@ -190,3 +190,13 @@ def test_micro_batches_write_few_files_per_partition(spark, data_root):
         if label.is_dir():
             assert sum(f.endswith(".parquet") for f in os.listdir(label)) <= 2
     assert spark.read.parquet(folder + "/t").count() == lines.count()
+
+
+def test_a_busy_partition_is_shared_by_as_many_files_as_it_needs(spark):
+    rows = spark.range(1_000_000).selectExpr("id", "if(id % 100 = 0, 'quiet', 'busy') AS place")
+    folder = tempfile.mkdtemp() + "/t"
+    ingest._overwrite_partitions(rows, folder, ["place"], files=1)
+    written = spark.read.parquet(folder)
+    sizes = written.groupBy("place", "_metadata.file_path").count().collect()
+    assert written.count() == 1_000_000 and max(r["count"] for r in sizes) < 2 * ingest.ROWS_PER_FILE
+    assert sum(r.place == "quiet" for r in sizes) <= 2
