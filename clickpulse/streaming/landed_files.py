@@ -8,17 +8,22 @@ A file may be late, may come before older ones, and may be delivered again.
 A ledger keeps one row per delivery read.  A micro-batch writes its rows first
 and its ledger rows last, so rows count only once the ledger names them, and a
 micro-batch that was cut short is simply written again.  Of all deliveries of
-one file the earliest counts, whichever was read first.
+one file the earliest counts, whichever was read first; the rows of the others
+are stored, but never returned.
+
+Lines are parsed and written in one pass, whatever a micro-batch holds: clicks
+into one folder, lines that cannot be loaded into another beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
+from clickpulse.functions.landing import event_columns, with_parsed
 from clickpulse.plans.archive import landing_day
-from clickpulse.streaming.ingest import _overwrite_partitions, _read_or_empty, parsed_batch, run_until_caught_up
+from clickpulse.streaming.ingest import _read_or_empty, run_until_caught_up
 
 DELIVERY = "delivery bigint, arrived_at timestamp, file_name string"
 LEDGER = f"{DELIVERY}, lines bigint, loaded bigint, quarantined bigint, landing_day date, epoch bigint"
@@ -56,30 +61,29 @@ class FileLoad:
         return _read_or_empty(self.spark, f"{self.root}/{name}", schema)
 
     def _write(self, epoch: int, rows: DataFrame, name: str, by: list[str]) -> None:
-        _overwrite_partitions(rows.withColumn("epoch", F.lit(epoch).cast("long")), f"{self.root}/{name}", [*by, "epoch"])
+        (
+            rows.withColumn("epoch", F.lit(epoch).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*by, "epoch")
+            .parquet(f"{self.root}/{name}")
+        )
 
     def _write_epoch(self, batch: DataFrame, epoch: int) -> None:
         delivery = ["delivery", "arrived_at", "file_name"]
-        parsed = parsed_batch(batch, delivery).persist()
-        try:
-            bad = F.col("reason").isNotNull()
-            read = (
-                parsed.groupBy(*delivery)
-                .agg(F.count("*").alias("lines"), F.count_if(~bad).alias("loaded"), F.count_if(bad).alias("quarantined"))
-                .withColumn("landing_day", landing_day("file_name"))
-                .persist()
-            )
-            # One value per calendar day: only these days of the ledger are read.
-            days = [r[0] for r in read.select("landing_day").distinct().collect()]
-            known = self._table("ledger", LEDGER).where(_among("landing_day", days) & (F.col("epoch") < epoch))
-            counted = _earliest(known.select(*delivery).union(read.select(*delivery)))
-            rows = parsed.join(counted, ["file_name", "delivery"], "left_semi")
-            self._write(epoch, rows.where(~bad).select(*delivery, *EVENT_COLUMNS), "clicks", [])
-            self._write(epoch, rows.where(bad).select(*delivery, "reason", "line"), "quarantine", [])
-            self._write(epoch, read, "ledger", ["landing_day"])
-            read.unpersist()
-        finally:
-            parsed.unpersist()
+        bad = F.col("reason").isNotNull()
+        parsed = with_parsed(batch).select(
+            *delivery, "reason", F.when(bad, F.col("line")).alias("line"), *event_columns(), F.when(bad, "quarantine").otherwise("clicks").alias("kind")
+        )
+        self._write(epoch, parsed, "lines", ["kind"])
+        written = self._table("lines", f"{DELIVERY}, kind string, epoch bigint").where(F.col("epoch") == epoch)
+        clicks = F.col("kind") == "clicks"
+        read = (
+            written.groupBy(*delivery)
+            .agg(F.count("*").alias("lines"), F.count_if(clicks).alias("loaded"), F.count_if(~clicks).alias("quarantined"))
+            .withColumn("landing_day", landing_day("file_name"))
+        )
+        self._write(epoch, read.coalesce(1), "ledger", ["landing_day"])
 
     def load(self, lines: DataFrame) -> None:
         """Loads everything that the stream has now and that was not loaded before."""
@@ -97,14 +101,8 @@ class FileLoad:
 
     def clicks(self) -> DataFrame:
         """The loaded clicks with the file that each came in; repeated lines each count."""
-        return self._counted("clicks", CLICKS).select("file_name", *EVENT_COLUMNS)
+        return self._counted("lines/kind=clicks", CLICKS).select("file_name", *EVENT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The lines that could not be loaded, with their file and the reason."""
-        return self._counted("quarantine", QUARANTINE).select("file_name", "reason", "line")
-
-
-def _among(column: str, values: list) -> Column:
-    """True where the column is one of the values, null included if it is one of them."""
-    found = F.col(column).isin([v for v in values if v is not None])
-    return found | F.col(column).isNull() if None in values else found
+        return self._counted("lines/kind=quarantine", QUARANTINE).select("file_name", "reason", "line")

@@ -82,3 +82,19 @@ def test_a_batch_cut_short_is_written_again(spark, tmp_dir, monkeypatch):
     assert load.clicks().count() == load.files().count() == 0
     load.load(file_stream(spark, f"{tmp_dir}/in"))
     assert load.clicks().count() + load.quarantine().count() == len(LINES) and load.files().count() == 1
+
+
+def test_lines_are_written_in_one_pass(spark, tmp_dir, monkeypatch):
+    deliver(f"{tmp_dir}/in", 1, dt.datetime(2026, 8, 20, 3), "20-08-2026_02/part-000-00001.json", LINES)
+    plans, write = [], FileLoad._write
+
+    def seen(self, epoch, rows, name, by):
+        if name != "ledger":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, epoch, rows, name, by)
+
+    monkeypatch.setattr(FileLoad, "_write", seen)
+    load = FileLoad(spark, f"{tmp_dir}/table")
+    load.load(file_stream(spark, f"{tmp_dir}/in"))
+    assert load.clicks().count() + load.quarantine().count() == len(LINES)
+    assert len(plans) == 1 and not any(step in plans[0] for step in ("Exchange", "InMemoryTableScan", "Join"))
