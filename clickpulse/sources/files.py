@@ -13,6 +13,9 @@ from clickpulse.functions.landing import GENERATOR_KEYS, KEY_TO_COLUMN
 # A raw event as the generator writes it: eight text fields, keys spelled so.
 RAW_EVENT_SCHEMA = ", ".join(f"`{k}` string" for k in GENERATOR_KEYS)
 
+# Most events in one compressed file, which a single task reads.
+EVENTS_PER_FILE = 1_000_000
+
 
 def batch_label(batch_ts: dt.datetime) -> str:
     """Landing label ``dd-MM-yyyy_HH`` of a batch time (UTC)."""
@@ -53,10 +56,16 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned_json(events: DataFrame, root: str) -> None:
-    """Writes events as JSON files in one ``location=...`` folder per location."""
+    """Writes events as JSON files in one ``location=...`` folder per location.
+
+    The files are compressed, which a reader can only undo from their start, so
+    each holds at most ``EVENTS_PER_FILE`` events.
+    """
     (
         events.hint("rebalance", "location")
         .write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", EVENTS_PER_FILE)
         .partitionBy("location")
         .json(root)
     )

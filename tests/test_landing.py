@@ -242,3 +242,14 @@ def test_very_long_values_are_read(spark):
     text = "[" + ", ".join(['"x\\n y"', "1.50"] * 100_000) + "]"
     frame = spark.createDataFrame([(1, "b", f'{{"url": {text}}}')], landing.LANDING_SCHEMA)
     assert landing.loadable_events(frame).first().url == text
+
+
+def test_partitioned_json_is_compressed(spark, tmp_dir, monkeypatch):
+    from clickpulse.sources import files
+
+    monkeypatch.setattr(files, "EVENTS_PER_FILE", 40)
+    events = spark.range(100).select(*[F.lit("Eastbrook" if c == "location" else "x").alias(c) for c in brute.COLUMNS])
+    files.write_partitioned_json(events, f"{tmp_dir}/tree")
+    parts = [f for f in os.listdir(f"{tmp_dir}/tree/location=Eastbrook") if f.startswith("part-")]
+    assert len(parts) >= 3 and all(f.endswith(".json.gz") for f in parts)
+    assert rows_of_spark(files.read_partitioned_json(spark, f"{tmp_dir}/tree")) == rows_of_spark(events)
