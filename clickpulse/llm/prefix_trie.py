@@ -293,13 +293,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
     above = nodes.select(F.col("a").alias("above_a"), F.col("b").alias("above_b"), F.col("id").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     nodes = saved(spread_join(nodes, above, ["above_a", "above_b"]))
-    kids = nodes.dropna(subset=["parent"]).groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("n_children"))
-    nodes = nodes.join(kids, "id", "left").fillna(0, ["n_children"])
-    tree = nodes.select(
+    kids = nodes.dropna(subset=["parent"]).groupBy(F.col("parent").alias("id")).agg(
+        F.count("*").alias("n_children"), F.count_if(F.col("n_convs") == 1).alias("tails")
+    )
+    nodes = nodes.join(kids, "id", "left").fillna(0, ["n_children", "tails"])
+    # What follows an opening of a single conversation is a tail of that conversation:
+    # one leaf, and nothing saved.  Only shared openings need their subtrees summed.
+    tree = nodes.filter("n_convs > 1").select(
         "id",
         "parent",
         "depth",
-        (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+        F.when(F.col("n_children") == 0, 1).otherwise(F.col("tails")).cast("long").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens"),
     )
     last = paths.groupBy("conv_id").agg(F.max_by(F.struct("a", "b"), "depth").alias("end"))
@@ -307,7 +311,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         "conv_id", *[F.coalesce(F.col(f"end.{c}"), nothing).alias(c) for c in "ab"]
     )
     return (
-        nodes.join(subtree_totals(tree, ["n_leaves", "saved_tokens"]), "id")
+        nodes.join(subtree_totals(tree, ["n_leaves", "saved_tokens"]), "id", "left")
         .join(_digests(ends), ["a", "b"], "left")
         .select(
             "conv_id",
@@ -315,8 +319,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
             "parent_conv_id",
             "n_convs",
             "n_children",
-            "n_leaves",
-            "saved_tokens",
+            F.coalesce("n_leaves", F.lit(1).cast("long")).alias("n_leaves"),
+            F.coalesce("saved_tokens", nothing).alias("saved_tokens"),
             F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
         )
     )
