@@ -13,16 +13,21 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import EVENT_COLUMNS
+from clickpulse.plans.archive import _session_setting
 from clickpulse.streaming.ingest import _read_or_empty
 
 EVENTS = ", ".join(f"{c} string" for c in EVENT_COLUMNS)
 FILES = "location string, path string, bytes bigint, rows bigint"
 
+# New files that one job of a merge writes.
+MERGED_AT_ONCE = 200
+
 
 def merge_groups(files: list[Row], target_bytes: int) -> list[list[Row]]:
     """Files to be merged into one, so that at most one small file per location is left.
@@ -93,13 +98,21 @@ class ClickFiles:
         written = self._write(events.hint("rebalance", "location"))
         self._publish(newest + 1, files.union(written))
 
+    def _dealt(self, groups: list[list[Row]]) -> DataFrame:
+        """The rows of the groups' files, with one partition for each group.
+
+        The task that writes a new file reads the old ones itself: shuffled rows
+        take many times the space of the Parquet files that they come from.
+        """
+        return reduce(DataFrame.union, [self._read([f.path for f in group]).coalesce(1) for group in groups])
+
     def _merge(self, groups: list[list[Row]]) -> None:
         newest, files = self._newest()
-        merged = self.spark.createDataFrame([(f.path, i) for i, group in enumerate(groups) for f in group], "path string, file int")
+        merged = self.spark.createDataFrame([(f.path,) for group in groups for f in group], "path string")
         before = self._read([f.path for group in groups for f in group])
-        # One task for each new file, which holds about as much as the target.
-        dealt = before.withColumn("path", _path()).join(merged, "path").repartitionById(len(groups), "file")
-        written = self._write(dealt)
+        # Otherwise Spark puts tables of one partition each together into one partition.
+        with _session_setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
+            written = self._write(self._dealt(groups))
         after = self._read([f.path for f in written.select("path").collect()])
         if _summary(before) != _summary(after):
             raise RuntimeError("merged files do not hold the rows of the files they were made from; the table is unchanged")
@@ -115,7 +128,7 @@ class ClickFiles:
         before = self.files()
         # Merged files can come out smaller than their parts, so look again.
         while groups := merge_groups(self.files().collect(), int(target_mb * 1024 * 1024)):
-            self._merge(groups)
+            self._merge(groups[:MERGED_AT_ONCE])
         both = before.withColumn("merged", F.lit(False)).union(self.files().withColumn("merged", F.lit(True)))
         return both.groupBy("location").agg(
             F.sum(F.when(~F.col("merged"), F.col("rows"))).alias("rows_before"),

@@ -76,3 +76,18 @@ def test_groups_hold_the_target_or_all_small_files():
     files = [Row(location=p, path=f"{p}{i}", bytes=b, rows=1) for p, sizes in {"a": [20] * 12, "b": [20, 200], "c": [1, 1], None: [24] * 9}.items() for i, b in enumerate(sizes)]
     groups = merge_groups(files, 100)
     assert [(g[0].location, len(g)) for g in groups] == [("a", 5), ("a", 7), ("c", 2), (None, 9)]
+
+
+def test_a_merge_shuffles_no_rows(spark, tmp_dir, monkeypatch):
+    table, want = filled(spark, f"{tmp_dir}/clicks", days=2)
+    plans, write = [], ClickFiles._write
+
+    def seen(self, events):
+        plans.append((events._jdf.queryExecution().executedPlan().toString(), events.rdd.getNumPartitions()))
+        return write(self, events)
+
+    monkeypatch.setattr(ClickFiles, "_write", seen)
+    report = table.compact().collect()
+    assert rows_of_spark(table.rows()) == want
+    merged = sum(r.files_before > r.files_after for r in report)
+    assert [parts for _, parts in plans] == [merged] and "Exchange" not in plans[0][0]
