@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import EVENT_COLUMNS, parse_day
 from clickpulse.functions.landing import with_parsed
 from clickpulse.plans.archive import Archive, _drop_partitions, _quote, _session_setting
-from clickpulse.sources.tables import ensure_checkpoint_dir
+from clickpulse.sources.tables import ensure_checkpoint_dir, scratch_dir
 
 # Adds ``erased_for`` to rows: the shoppers for whom a row must go, or an empty array.
 Marking = Callable[[DataFrame], DataFrame]
@@ -39,8 +39,9 @@ def lines_about(userids: list[str]) -> Marking:
 
     A JSON object is about those whom a key ``userid``, in any case, names as
     text.  A line that is no JSON may have lost its structure, so it is about
-    all whose name it contains anywhere; these few lines are searched for all
-    names at once by an automaton that each task builds from the list.
+    all whose name it contains anywhere.  Every line is searched for all names
+    at once by an automaton that each task builds from the list.  Only lines
+    with a name, or with a backslash that may spell one, are parsed.
     """
 
     def names_within(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -54,14 +55,16 @@ def lines_about(userids: list[str]) -> Marking:
     search = F.pandas_udf(names_within, "array<string>")
 
     def mark(lines: DataFrame) -> DataFrame:
-        parsed = with_parsed(lines)
-        entries = F.map_entries(F.from_json("line", "map<string,variant>"))
+        searched = lines.withColumn("within", search("line"))
+        # An empty name is in every line.
+        may_name = (F.size("within") > 0) | F.contains("line", F.lit("\\")) | F.lit("" in userids)
+        parsed = with_parsed(searched.withColumn("suspect", F.when(may_name, F.col("line"))), "suspect")
+        entries = F.map_entries(F.from_json("suspect", "map<string,variant>"))
         named = F.filter(entries, lambda e: (F.lower(e["key"]) == "userid") & (F.schema_of_variant(e["value"]) == "STRING"))
         listed = F.filter(F.transform(named, lambda e: e["value"].cast("string")), lambda name: name.isin(userids))
         broken = F.col("reason") == "not_json"
         return (
-            parsed.withColumn("within", search(F.when(broken, F.col("line"))))
-            .withColumn("erased_for", F.when(broken, F.col("within")).otherwise(F.array_distinct(listed)))
+            parsed.withColumn("erased_for", F.when(broken, F.col("within")).otherwise(F.array_distinct(listed)))
             .withColumn("erased_for", F.coalesce("erased_for", F.array().cast("array<string>")))
             .select(*lines.columns, "erased_for")
         )
@@ -87,11 +90,16 @@ def erase(spark: SparkSession, table: str, mark: Marking) -> DataFrame:
             first = [r[0] for r in touched]
             pruned = rows.where(F.col(by[0]).isin([v for v in first if v is not None]) | (F.col(by[0]).isNull() if None in first else F.lit(False)))
             same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
-            return pruned.join(parts, same, "left_semi")
+            return pruned.join(F.broadcast(parts), same, "left_semi")
 
-        kept = mark(within(spark.table(table))).where("size(erased_for) = 0").drop("erased_for").checkpoint(eager=True)
+        # A table cannot be read while it is overwritten, so the rows that stay are set aside first.
+        aside = scratch_dir(spark, "kept_rows")
+        staying = mark(within(spark.table(table))).where("size(erased_for) = 0").drop("erased_for")
+        staying.write.parquet(aside)
+        kept = spark.read.schema(staying.schema).parquet(aside)
         with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            kept.hint("rebalance", *by).write.insertInto(table, overwrite=True)
+            # The rows still lie together by partition, as they were read, so no shuffle is needed.
+            kept.write.insertInto(table, overwrite=True)
         left = {tuple(r) for r in kept.select(*by).distinct().collect()}
         emptied = [tuple(r) for r in touched if tuple(r) not in left]
         _drop_partitions(spark, table, [_partition(by, values) for values in emptied])

@@ -96,3 +96,28 @@ def test_history_equals_the_reports_of_each_day(spark, data_root, tmp_dir):
     rebuilt = history.backfill_report_history(lines.where(day == F.lit(again)), f"{tmp_dir}/history")
     assert rows_of_spark(rebuilt) == whole
     assert {d for d, f in files().items() if f != before[d]} == {f"landing_day={again}"}
+
+
+def test_only_lines_that_may_name_someone_are_parsed(spark, monkeypatch):
+    # Made-up lines for the test.
+    lines = [
+        ('{"userID": "ann"}', ["ann"]),
+        ('{"userID": "\\u0061nn"}', ["ann"]),
+        ('{"userID": "cy", "url": "http://x/ann"}', []),
+        ('{"userID": "cy"}', []),
+        ("bo, and no JSON", ["bo"]),
+        ("no JSON", []),
+        (None, []),
+    ]
+    parsed, parse = [], erasure.with_parsed
+
+    def seen(rows, line="line"):
+        parsed.append(rows.where(F.col(line).isNotNull()).count())
+        return parse(rows, line)
+
+    monkeypatch.setattr(erasure, "with_parsed", seen)
+    rows = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "line_id long, line string")
+    found = erasure.lines_about(["ann", "bo"])(rows).orderBy("line_id").collect()
+    assert [r.erased_for for r in found] == [names for _, names in lines] and parsed == [4]
+    nameless = spark.createDataFrame([('{"userID": ""}',), ('{"userID": "cy"}',)], "line string")
+    assert [r.erased_for for r in erasure.lines_about([""])(nameless).collect()] == [[""], []]
