@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm import text
-from clickpulse.llm.attention import CLASSES, Attention, windows
+from clickpulse.llm.attention import CLASSES, Attention, blocks
 from clickpulse.llm.frames import saved
 from clickpulse.llm.subwords import subwords
 
@@ -145,11 +145,11 @@ class Model:
 
             def train(batches: Iterator[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
                 own = Attention()
-                own.put(self.attention.flat())
-                read = (windows(*self.with_ends(*part))[:2] for part in decoded(batches))
+                own.flat[:] = self.attention.flat
+                read = (blocks(*self.with_ends(*part)) for part in decoded(batches))
                 seen = own.train((part for part in read for _ in range(repeats)), rate)
                 if seen:
-                    yield pa.RecordBatch.from_pylist([{"seen": seen, "weights": own.flat().tobytes()}])
+                    yield pa.RecordBatch.from_pylist([{"seen": seen, "weights": own.flat.tobytes()}])
 
             def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen, mean = averaged(row for batch in batches for row in batch.to_pylist())
@@ -158,7 +158,7 @@ class Model:
 
             now = parts.filter(F.pmod(F.lit(turn) - F.col("turn"), F.lit(ROUNDS)) < passes)
             copies = now.mapInArrow(train, "seen long, weights binary").repartition(adders).mapInArrow(add, "seen long, weights binary")
-            self.attention.put(averaged(row.asDict() for row in copies.collect())[1])
+            self.attention.flat[:] = averaged(row.asDict() for row in copies.collect())[1]
 
     def with_ends(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes of the subwords with an end after each text, and the new offsets."""
@@ -171,9 +171,7 @@ class Model:
         """
         ids, offsets, begins = subwords(self.tokenizer).located(texts)
         classes, places = self.with_ends(ids, offsets)
-        inputs, following, source = windows(classes, places)
-        chances = np.empty(len(classes))
-        chances[source[following >= 0]] = np.log10(self.attention.chances(inputs, following) + 1e-30)
+        chances = np.log10(self.attention.chances(blocks(classes, places)).astype(np.float64) + 1e-30)
         last = np.zeros(len(classes), bool)
         last[places[1:] - 1] = True
         own, ends = chances[~last] + self.within[ids], chances[last]

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm import fingerprints, jobs, language_model, mixing, near_texts, packing, quality, surrogates, toxicity
+from clickpulse.llm import attention, fingerprints, jobs, language_model, mixing, near_texts, packing, quality, surrogates, toxicity
 
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "ne", "so", "ti") for b in ("ran", "del", "pos", "mir", "tun", "vek")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rate string"
@@ -238,6 +238,43 @@ def test_every_text_is_learned_from(spark, monkeypatch):
     assert found[900] > found[901] + 10 and found[900] > -15
 
 
+def test_attention_equals_a_plain_computation_over_each_class_once():
+    draw = np.random.default_rng(5)
+    sizes = [1, 16, 17, 0, 70, 300]
+    classes, offsets = draw.integers(0, attention.CLASSES, sum(sizes)), np.cumsum([0, *sizes])
+    model, laid_out = attention.Attention(), attention.blocks(classes, offsets)
+    assert laid_out.inputs.size < len(classes) + attention.BLOCK * len(sizes)
+    model.flat += draw.normal(size=model.flat.size).astype(np.float32) / 4
+    w = model.weights
+    query, last, key, value = np.split(w["classes"].astype(float), 4, axis=1)
+
+    def share(x: np.ndarray, i: int) -> float:
+        return np.exp(x[i]) / np.exp(x).sum()
+
+    wanted = []
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        read = [attention.START, *classes[a:b]]
+        for i, following in enumerate(classes[a:b]):
+            place = i % attention.BLOCK
+            seen = range(max(0, i - place - attention.BLOCK), i + 1)
+            scores = np.exp([query[read[i]] @ key[read[j]] + w["place"][place, attention.BLOCK + place + j - i] for j in seen])
+            state = np.append(scores @ value[[read[j] for j in seen]] / scores.sum() + last[read[i]], 1)
+            group, member = divmod(following, attention.GROUPS)
+            wanted.append(share(state @ w["group"], group) * share(state @ w["member"][group], member))
+    assert np.allclose(model.chances(laid_out), wanted, rtol=1e-3)
+
+    # The slopes lead down as fast as they say.
+    run = np.arange(-1, len(laid_out.inputs))[None]
+    there = np.maximum(run, 0)
+    following = np.where(run[..., None] < 0, -1, laid_out.following[there])
+    slopes = model.slopes(laid_out.inputs[there], following, laid_out.begins[there]).astype(float)
+    steepness, start, losses = np.linalg.norm(slopes), model.flat.copy(), []
+    for step in (0.01, -0.01):
+        model.flat[:] = start + step * slopes / steepness
+        losses.append(-np.log(model.chances(laid_out).astype(float)).mean())
+    assert abs((losses[0] - losses[1]) / 0.02 / steepness - 1) < 0.01
+
+
 def test_named_secrets_are_replaced_whole(spark):
     # Made-up secrets.
     secrets = {
