@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from clickpulse.llm import near_vectors, url_rules
 
@@ -28,6 +32,29 @@ def test_vector_links_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_blocks_are_compared_in_parts(same):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(3000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    block = np.zeros(3000, np.int64) if same else np.arange(3000) % 2
+    weight = np.arange(3000) % 3 + 1
+    columns = {"id": np.arange(3000), "weight": weight, "vector": [v.tobytes() for v in vectors], "block": block}
+    group = pa.table(columns | {"low": np.zeros(3000, np.int64), "high": np.full(3000, block.max())})
+    tracemalloc.start()
+    ids, sums, edges = near_vectors.block_links(group, 0.9999)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    linked = (vectors @ vectors.T >= 0.9999) & (np.eye(3000) == 0)
+    if not same:
+        linked &= block[:, None] != block
+    want = linked @ weight
+    assert dict(zip(ids.tolist(), sums.tolist(), strict=True)) == {i: int(want[i]) for i in np.flatnonzero(want)}
+    assert {i for edge in edges for i in edge} == set(ids.tolist())
+    pairs = (block == 0).sum() * (block == block.max()).sum()
+    assert peak < 8 * pairs
+
+
 def test_vectors_of_an_empty_table(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
