@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import EVENT_COLUMNS, parse_day
 from clickpulse.functions.landing import with_parsed
 from clickpulse.plans.archive import Archive, _drop_partitions, _quote, _session_setting
-from clickpulse.sources.tables import ensure_checkpoint_dir, scratch_dir
+from clickpulse.sources.tables import ensure_checkpoint_dir
 
 # Adds ``erased_for`` to rows: the shoppers for whom a row must go, or an empty array.
 Marking = Callable[[DataFrame], DataFrame]
 
+# Partitions that a task writes side by side; it sorts its rows only if it meets more.
+# By Spark's defaults a task reads at most this many files, each of one partition.
+OPEN_PARTITIONS = 32
+
 
 def clicks_of(userids: list[str]) -> Marking:
     """Marks clicks whose userid is listed, byte for byte."""
@@ -79,10 +83,13 @@ def erase(spark: SparkSession, table: str, mark: Marking) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    found = mark(spark.table(table)).select(*by, F.explode("erased_for").alias("userid"))
-    removed = found.groupBy(*by, "userid").agg(F.count("*").alias("rows")).checkpoint(eager=True)
+    found = mark(spark.table(table)).select(*by, F.posexplode("erased_for").alias("place", "userid"))
+    # A row that goes for several shoppers counts for each, but is one row of its partition.
+    counts = [F.count("*").alias("rows"), F.count_if(F.col("place") == 0).alias("marked")]
+    removed = found.groupBy(*by, "userid").agg(*counts).checkpoint(eager=True)
     # One row per partition that is to be written again.
-    touched = removed.select(*by).distinct().collect()
+    marked = {tuple(r[c] for c in by): r.marked for r in removed.groupBy(*by).agg(F.sum("marked").alias("marked")).collect()}
+    touched = list(marked)
     if touched:
 
         def within(rows: DataFrame) -> DataFrame:
@@ -92,16 +99,16 @@ def erase(spark: SparkSession, table: str, mark: Marking) -> DataFrame:
             same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
             return pruned.join(F.broadcast(parts), same, "left_semi")
 
-        # A table cannot be read while it is overwritten, so the rows that stay are set aside first.
-        aside = scratch_dir(spark, "kept_rows")
+        # Only files' row counts are read for this.
+        held = within(spark.table(table)).groupBy(*by).agg(F.count("*").alias("rows")).collect()
+        emptied = [values for r in held if r.rows == marked[values := tuple(r[c] for c in by)]]
         staying = mark(within(spark.table(table))).where("size(erased_for) = 0").drop("erased_for")
-        staying.write.parquet(aside)
-        kept = spark.read.schema(staying.schema).parquet(aside)
-        with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            # The rows still lie together by partition, as they were read, so no shuffle is needed.
-            kept.write.insertInto(table, overwrite=True)
-        left = {tuple(r) for r in kept.select(*by).distinct().collect()}
-        emptied = [tuple(r) for r in touched if tuple(r) not in left]
+        with (
+            # New files replace those of their partitions once all are written, so the table can be read meanwhile.
+            _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+            _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS)),
+        ):
+            staying.write.insertInto(table, overwrite=True)
         _drop_partitions(spark, table, [_partition(by, values) for values in emptied])
         if not mark(within(spark.table(table))).where("size(erased_for) > 0").isEmpty():
             raise RuntimeError(f"{table} still holds rows that were to be erased")

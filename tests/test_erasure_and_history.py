@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickpulse import jobs
@@ -75,6 +76,32 @@ def test_only_the_listed_are_erased(spark, tmp_dir):
     assert rows_of_spark(again) == Counter([(n, 0, 0) for n in ("ann", "bo", "zoe")])
 
 
+def test_kept_rows_are_written_once_and_not_sorted(spark, tmp_dir, monkeypatch):
+    name = f"erase_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_dir}/db'")
+    clicks = [("ann", "2026-01-03"), ("ann", "2026-02-03"), ("cy", "2026-02-03"), ("ann", "x"), ("cy", "x"), ("cy", "2026-03-03")]
+    events = spark.createDataFrame([(u, "", None, "u", "t", "NA", d, "") for u, d in clicks], ", ".join(f"{c} string" for c in brute.COLUMNS))
+    erasure.click_table_by_month(events, f"{name}.clicks")
+    plans, insert, write = [], DataFrameWriter.insertInto, DataFrameWriter.parquet
+
+    def inserted(writer, table, overwrite=None):
+        writer._df.createOrReplaceTempView("staying")
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {table} SELECT * FROM staying").first()[0])
+        insert(writer, table, overwrite)
+
+    def written(writer, *args, **kwargs):
+        plans.append("set aside")
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", inserted)
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    receipt = erasure.erase(spark, f"{name}.clicks", erasure.clicks_of(["ann"]))
+    assert rows_of_spark(receipt) == Counter([("ann", 3)])
+    assert len(plans) == 1 and "InsertIntoHadoopFsRelationCommand" in plans[0] and "Sort" not in plans[0]
+    assert rows_of_spark(spark.table(f"{name}.clicks").select("userid", "logdate")) == Counter(c for c in clicks if c[0] == "cy")
+    assert spark.sql(f"SHOW PARTITIONS {name}.clicks").count() == 3
+
+
 def test_history_equals_the_reports_of_each_day(spark, data_root, tmp_dir):
     lines = jobs.landing_lines(spark, os.path.join(data_root, "odd"))
     built = history.backfill_report_history(lines, f"{tmp_dir}/history")
