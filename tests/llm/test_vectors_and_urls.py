@@ -55,6 +55,26 @@ def test_blocks_are_compared_in_parts(same):
     assert peak < 8 * pairs
 
 
+@pytest.mark.parametrize("clustered", [True, False])
+def test_vectors_in_many_blocks(spark, monkeypatch, clustered):
+    monkeypatch.setattr(near_vectors, "BLOCK", 8)
+    draw = np.random.default_rng(7)
+    if clustered:
+        vectors = np.eye(8)[np.arange(280) % 7] + draw.normal(size=(280, 8)) * 0.2
+    else:
+        # Two of each, far from all others, so the tree has a single leaf.
+        vectors = np.repeat(draw.normal(size=(140, 64)), 2, axis=0) + draw.normal(size=(280, 64)) * 0.1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cosine=0.95)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    least = np.arange(len(unit))
+    for _ in unit:
+        least = np.where(linked, least, len(unit)).min(axis=1)
+    want = {i: (int(linked[i].sum()) - 1, int(least[i])) for i in range(len(unit))}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
+
+
 def test_vectors_of_an_empty_table(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
